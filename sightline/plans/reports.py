@@ -64,19 +64,22 @@ GRAND_TOTAL = "Grand Total"
 # ---------------------------------------------------------------------------
 
 
-def order_summary(occ: DataFrame) -> DataFrame:
-    """Per (order, class): species richness, observations, share of all observations and
-    the order's commonest common name.
+def order_summary_compact(occ: DataFrame) -> DataFrame:
+    """Row counts at (order, class, vernacularName, scientificName) grain, rows with an order only.
 
-    One scan feeds a compact aggregate at (order, class, vernacularName,
-    scientificName) grain; both the pair counts and the per-order name ranking
-    are derived from that small aggregate, so the facts are shuffled once.
+    This compact aggregate is all the order summary needs; partial aggregates
+    of it from separate batches combine by summing ``n``.
     """
-    compact = (
+    return (
         occ.filter(F.col("order").isNotNull())
         .groupBy("order", "class", "vernacularName", "scientificName")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def order_summary_from_compact(compact: DataFrame) -> DataFrame:
+    """The order summary derived from (possibly several, unsummed) compact aggregates."""
+    compact = compact.groupBy("order", "class", "vernacularName", "scientificName").agg(F.sum("n").alias("n"))
     pairs = (
         compact.filter(F.col("class").isNotNull())
         .groupBy("order", "class")
@@ -109,6 +112,17 @@ def order_summary(occ: DataFrame) -> DataFrame:
     )
 
 
+def order_summary(occ: DataFrame) -> DataFrame:
+    """Per (order, class): species richness, observations, share of all observations and
+    the order's commonest common name.
+
+    One scan feeds a compact aggregate at (order, class, vernacularName,
+    scientificName) grain; both the pair counts and the per-order name ranking
+    are derived from that small aggregate, so the facts are shuffled once.
+    """
+    return order_summary_from_compact(order_summary_compact(occ))
+
+
 ORDER_SUMMARY_SQL = """
 WITH p AS (
   SELECT "order", "class", count(scientificName) AS total_observations,
@@ -285,10 +299,12 @@ ORDER BY class_display, vernacularName, "order", scientificName_clean
 # ---------------------------------------------------------------------------
 
 
-def key_species_report(occ: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """For watchlist taxa: observations (dated or not) and latest UTC sighting date per
-    (class label, common name, clean name). Listed taxa never seen give no row."""
-    keys = ["class", "common_name", "scientific_name"]
+KEY_SPECIES_KEYS = ["class", "common_name", "scientific_name"]
+
+
+def key_species_partial(occ: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per (class label, common name, clean name) of watchlist taxa: row count and latest
+    UTC time. Partials from separate batches combine by sum and max."""
     return (
         occ.select(
             display_class("class", "order", EN_DASH).alias("class"),
@@ -297,14 +313,27 @@ def key_species_report(occ: DataFrame, watchlist: DataFrame) -> DataFrame:
             utc_time("eventDate").alias("t"),
         )
         .join(watchlist.select("scientific_name"), "scientific_name", "left_semi")
-        .dropna(subset=keys)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("num_observations"), F.max("t").alias("t"))
-        .select(*keys, "num_observations", date_text("t").alias("most_recent_date"))
-        .orderBy(*asc_last(*keys))
+        .dropna(subset=KEY_SPECIES_KEYS)
+        .groupBy(*KEY_SPECIES_KEYS)
+        .agg(F.count(F.lit(1)).alias("n"), F.max("t").alias("t"))
     )
 
 
+def key_species_from_partial(partial: DataFrame) -> DataFrame:
+    return (
+        partial.groupBy(*KEY_SPECIES_KEYS)
+        .agg(F.sum("n").alias("num_observations"), F.max("t").alias("t"))
+        .select(*KEY_SPECIES_KEYS, F.col("num_observations").cast("bigint"), date_text("t").alias("most_recent_date"))
+        .orderBy(*asc_last(*KEY_SPECIES_KEYS))
+    )
+
+
+def key_species_report(occ: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """For watchlist taxa: observations (dated or not) and latest UTC sighting date per
+    (class label, common name, clean name). Listed taxa never seen give no row."""
+    return key_species_from_partial(key_species_partial(occ, watchlist))
+
+
 KEY_SPECIES_REPORT_SQL = f"""
 WITH r AS (
   SELECT {_sql_display_class(EN_DASH)} AS "class", vernacularName AS common_name,
