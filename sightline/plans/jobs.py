@@ -340,3 +340,19 @@ def record_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def occurrence_clean_store(spark: SparkSession, folder: str) -> DataFrame:
     return records.clean_occurrences(_tables(spark, folder).occurrences)
+
+
+from sightline.plans import matching, models  # noqa: E402
+
+
+def trait_name_fuzzy_match(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
+    t = _tables(spark, folder)
+    return matching.trait_name_fuzzy_match(t.occurrences, t.bird_traits, max_distance)
+
+
+def verification_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.verification_model(_tables(spark, folder).occurrences)
+
+
+def verification_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
+    return models.verification_holdout_report(_tables(spark, folder).occurrences)
