@@ -2,7 +2,7 @@
 
 The bird trait sheet arrives with a banner line above its header row and with
 source headers; only six columns are kept, under canonical names. The header
-row is located and read (one row) to learn each wanted column's position;
+row is located and read (one line) to learn each wanted column's position;
 everything else stays distributed.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Source header of each canonical trait column.
 TRAIT_SHEET_HEADERS = {
@@ -23,6 +24,23 @@ TRAIT_SHEET_HEADERS = {
 NUMERIC_TRAITS = ("average_mass_g", "migratory")
 
 
+def _header_fields(spark: SparkSession, path: str, marker: str, encoding: str) -> list[str]:
+    """The header line (the first line naming ``marker``), split as CSV; one line reaches the driver."""
+    import csv
+
+    line = spark.read.option("encoding", encoding).text(path).filter(F.col("value").contains(marker)).limit(1).collect()
+    if not line:
+        raise ValueError(f"no header row with {marker!r} in {path}")
+    return next(csv.reader([line[0][0]]))
+
+
+def _first_line_fields(spark: SparkSession, path: str, encoding: str) -> list[str]:
+    import csv
+
+    first = spark.read.option("encoding", encoding).text(path).limit(1).collect()
+    return next(csv.reader([first[0][0]])) if first else []
+
+
 def read_trait_sheet(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Read an exported trait sheet (banner line, then headers, then data) into
     ``scientific_name, iucn_status, average_mass_g, primary_habitat, primary_diet, migratory``.
@@ -30,26 +48,33 @@ def read_trait_sheet(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     Mass and migratory status become doubles (non-numeric text is null); empty
     fields are null; repeated names are kept.
     """
-    raw = spark.read.option("header", False).option("multiLine", True).option("encoding", encoding).option("escape", '"').csv(path)
     latin = TRAIT_SHEET_HEADERS["scientific_name"]
-    header_match = F.array_contains(F.array(*[F.col(c) for c in raw.columns]), latin)
-    header = raw.filter(header_match).limit(1).collect()
-    if not header:
-        raise ValueError(f"no header row with {latin!r} in {path}")
-    position = {v: raw.columns[i] for i, v in enumerate(header[0]) if v is not None}
-    missing = [h for h in TRAIT_SHEET_HEADERS.values() if h not in position]
+    fields = _header_fields(spark, path, latin, encoding)
+    missing = [h for h in TRAIT_SHEET_HEADERS.values() if h not in fields]
     if missing:
         raise ValueError(f"trait sheet lacks columns {missing}")
-    key = position[latin]
-    data = raw.filter(~F.coalesce(header_match, F.lit(False)))
+    width = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(fields))])
+    raw = (
+        spark.read.schema(width)
+        .option("header", False)
+        .option("multiLine", True)
+        .option("encoding", encoding)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+    position = {name: f"c{fields.index(name)}" for name in TRAIT_SHEET_HEADERS.values()}
+    key = F.col(position[latin])
+    # Data rows have a name in the name column; the header row holds the header text there.
+    # The banner is the file's first line, above the header; its parsed fields are dropped as a row.
+    banner = _first_line_fields(spark, path, encoding)
+    is_banner = F.lit(True)
+    for i in range(len(fields)):
+        value = banner[i] if i < len(banner) and banner[i] != "" else None
+        is_banner = is_banner & F.col(f"c{i}").eqNullSafe(F.lit(value))
+    data = raw.filter(key.isNotNull() & (key != "") & (key != latin) & ~is_banner)
     cols = []
     for name, source in TRAIT_SHEET_HEADERS.items():
         text = F.nullif(F.col(position[source]), F.lit(""))
         cols.append((text.try_cast("double") if name in NUMERIC_TRAITS else text).alias(name))
-    # The banner line is the only row before the header; it carries no name in the
-    # key column position unless the banner spans it, so drop rows matching the banner text.
-    banner = raw.limit(1).collect()[0]
-    banner_match = F.lit(True)
-    for c, v in zip(raw.columns, banner):
-        banner_match = banner_match & F.col(c).eqNullSafe(F.lit(v))
-    return data.filter(~banner_match & F.col(key).isNotNull()).select(*cols)
+    return data.select(*cols)
