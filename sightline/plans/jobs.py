@@ -356,3 +356,7 @@ def verification_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def verification_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     return models.verification_holdout_report(_tables(spark, folder).occurrences)
+
+
+def species_occupancy_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.species_occupancy_model(_tables(spark, folder).occurrences)

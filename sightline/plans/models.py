@@ -81,3 +81,59 @@ def verification_model(occ: DataFrame) -> DataFrame:
     """Probability of verification for every record still awaiting review."""
     model, feats = fit_verification_model(occ)
     return _p1(model.transform(feats.filter(F.col("label").isNull()))).select("record_id", "p_verified")
+
+
+def species_occupancy_model(occ: DataFrame, cell_size: float = 0.01) -> DataFrame:
+    """Per clean taxon: share of surveyed 0.01-degree cells it occupies, corrected for
+    imperfect detection from repeated observer-days.
+
+    A site is a grid cell and a visit is one observer-day in it. For each taxon,
+    p is the share of visits to its detected cells on which it was recorded
+    (per-visit detection probability); a present taxon is found at a site with
+    K visits with probability 1 - (1 - p)^K. Occupancy is the naive share of
+    detected cells divided by that probability averaged over the detected
+    cells, capped at 1. Everything is computed from per-cell and per-(taxon,
+    cell) aggregates; taxa are never paired with cells they were not seen in.
+    """
+    from sightline.functions.geo import grid_cell
+    from sightline.functions.names import clean_collapse
+
+    rows = (
+        occ.filter(valid_point() & F.col("recordedBy").isNotNull())
+        .select(
+            clean_collapse("scientificName").alias("clean_name"),
+            "recordedBy",
+            F.to_date(utc_time("eventDate")).alias("d"),
+            grid_cell("decimalLatitude", cell_size).alias("lat_cell"),
+            grid_cell("decimalLongitude", cell_size).alias("lon_cell"),
+        )
+        .filter(F.col("d").isNotNull())
+    )
+    visits = rows.select("lat_cell", "lon_cell", "recordedBy", "d").distinct().groupBy("lat_cell", "lon_cell").agg(F.count(F.lit(1)).alias("k"))
+    surveyed = visits.agg(F.count(F.lit(1)).alias("cells_surveyed"))
+    detections = (
+        rows.filter(F.col("clean_name").isNotNull())
+        .select("clean_name", "lat_cell", "lon_cell", "recordedBy", "d")
+        .distinct()
+        .groupBy("clean_name", "lat_cell", "lon_cell")
+        .agg(F.count(F.lit(1)).alias("det"))
+        .join(visits, ["lat_cell", "lon_cell"])
+    )
+    per_taxon = detections.groupBy("clean_name").agg(
+        F.count(F.lit(1)).alias("cells_detected"), (F.sum("det") / F.sum("k")).alias("detection_prob")
+    )
+    found = detections.join(per_taxon, "clean_name").groupBy("clean_name").agg(
+        F.avg(1 - F.pow(1 - F.col("detection_prob"), F.col("k"))).alias("p_found")
+    )
+    return (
+        per_taxon.join(found, "clean_name")
+        .join(surveyed, F.lit(True))
+        .select(
+            "clean_name",
+            "cells_surveyed",
+            "cells_detected",
+            "detection_prob",
+            (F.col("cells_detected") / F.col("cells_surveyed")).alias("naive_occupancy"),
+            F.least(F.lit(1.0), F.col("cells_detected") / F.col("cells_surveyed") / F.col("p_found")).alias("occupancy"),
+        )
+    )
