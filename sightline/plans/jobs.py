@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.plans import reports
+from sightline.plans import approx, effort, matching, models, profiles, records, reports, spatial, taxa, traits
 from sightline.session import use_utc
 from sightline.sources.tables import Tables
 
@@ -83,9 +83,6 @@ def timeline_filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
 # Profiles and audits
 # ---------------------------------------------------------------------------
 
-from sightline.plans import approx, effort, profiles, records, spatial, taxa, traits  # noqa: E402
-
-
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.dataset_profile(_tables(spark, folder).occurrences)
 
@@ -342,8 +339,6 @@ def occurrence_clean_store(spark: SparkSession, folder: str) -> DataFrame:
     return records.clean_occurrences(_tables(spark, folder).occurrences)
 
 
-from sightline.plans import matching, models  # noqa: E402
-
 
 def trait_name_fuzzy_match(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
     t = _tables(spark, folder)
