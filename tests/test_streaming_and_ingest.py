@@ -102,3 +102,40 @@ def test_kml_polygons(spark, tmp_path):
     rows = kml.read_boundaries_kml(spark, str(path)).collect()
     assert len(rows) == 1 and rows[0]["name"] == "North & South" and rows[0]["boundary_id"] == "B1"
     assert [(p["lon"], p["lat"]) for p in rows[0]["ring"]] == [(149.1, -36.5), (149.2, -36.5), (149.2, -36.4), (149.1, -36.5)]
+
+
+def test_watchlist_alerts_and_export_counts_equal_batch(spark, sf001, tmp_path):
+    from sightline.functions.names import clean_drop
+
+    occ = read_table(spark, sf001, "occurrences")
+    updates = read_table(spark, sf001, "occurrence_updates")
+    watchlist = read_table(spark, sf001, "watchlist")
+    landing = tmp_path / "landing"
+    _split(updates, str(landing), 3)
+    source = str(landing / "*" / "*.parquet")
+    alerts = S.streaming_watchlist_alerts(spark, source, watchlist, str(tmp_path / "a"), max_files_per_trigger=1)
+    first = (
+        updates.select(clean_drop("scientificName").alias("scientific_name"), "exported_at", "record_id", "eventDate")
+        .join(watchlist, "scientific_name", "left_semi")
+        .groupBy("scientific_name")
+        .agg(F.min(F.struct("exported_at", "record_id", "eventDate")).alias("f"))
+        .select("scientific_name", "f.record_id", "f.exported_at", "f.eventDate")
+    )
+    assert same_rows(alerts.collect(), first.collect())
+    counts = S.streaming_export_counts(spark, occ, source, str(tmp_path / "c"), max_files_per_trigger=2)
+    known = occ.select("record_id").withColumn("k", F.lit(1))
+    exp = (
+        updates.join(known, "record_id", "left")
+        .groupBy(F.date_trunc("hour", "exported_at").alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("deliveries"), F.count_if(F.col("k").isNull()).alias("new_records"))
+    )
+    assert same_rows(counts.collect(), exp.collect())
+
+
+def test_key_species_stream_equals_batch(spark, sf001, tmp_path):
+    occ = read_table(spark, sf001, "occurrences")
+    watchlist = read_table(spark, sf001, "watchlist")
+    landing = tmp_path / "occ"
+    occ.withColumn("p", F.pmod("record_id", F.lit(4))).write.partitionBy("p").parquet(str(landing))
+    got = S.streaming_key_species(spark, str(landing / "p=*" / "*.parquet"), watchlist, str(tmp_path / "w"), max_files_per_trigger=1)
+    assert same_rows(got.collect(), reports.key_species_report(occ, watchlist).collect())
