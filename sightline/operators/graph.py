@@ -1,12 +1,11 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Label propagation with hooking and pointer jumping: each round every vertex
-takes the smallest label among itself and its neighbours, offers it to its
-current root, and then jumps to its root's root. The number of rounds grows
-with the logarithm of component size rather than its diameter. Labels are
-checkpointed each round to the session's checkpoint folder when one is
-configured, so lineage stays short and a lost executor recomputes one round
-at most.
+Each round every vertex takes the smallest label among itself and its
+neighbours, offers it to its current root, and then jumps to its root's root,
+so the number of rounds grows with the logarithm of a component's size. The
+edges are written once and the labels once a round to the session's shared
+folder: lineage stays one round long, and a lost executor costs one round at
+most. Rounds go on until no label changes.
 """
 
 from __future__ import annotations
@@ -14,23 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.session import checkpoint_dir
+from sightline.session import stored
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     ``vertices`` has a column ``id`` (bigint); ``edges`` has ``src`` and ``dst``.
-    Returns ``id, component``.
+    Returns ``id, component``; a vertex without edges is its own component.
     """
-    spark = vertices.sparkSession
-    can_checkpoint = checkpoint_dir(spark) is not None
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct()
-    if can_checkpoint:
-        both = both.checkpoint()
-    labels = vertices.select("id").distinct().withColumn("label", F.col("id"))
-    for _ in range(max_rounds):
+    links = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
+    both = stored(links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "edges")
+    linked = both.select(F.col("src").alias("id")).distinct()
+    labels = stored(linked.withColumn("label", F.col("id")), "labels")
+    changed = True
+    while changed:
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
         best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("best"))
         with_root = best.join(labels, "id")
@@ -44,9 +41,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         jumped = hooked.join(roots, hooked["label"] == roots["root"], "left").select(
             "id", F.least(F.col("label"), F.coalesce("root_label", F.col("label"))).alias("label")
         )
-        jumped = jumped.checkpoint() if can_checkpoint else jumped.cache()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+        after = stored(jumped, "labels")
+        moved = after.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old"))
+        changed = not moved.isEmpty()
+        labels = after
+    return (
+        vertices.select("id").distinct().join(labels, "id", "left")
+        .select("id", F.coalesce("label", "id").alias("component"))
+    )

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sightline.session import checkpoint_dir
+from sightline.session import shared_folder
 
 
 def job_dir(spark: SparkSession, job: str, work_dir: str | None) -> str:
@@ -26,10 +26,7 @@ def job_dir(spark: SparkSession, job: str, work_dir: str | None) -> str:
     named after the job under the session's shared checkpoint folder."""
     if work_dir:
         return work_dir
-    base = checkpoint_dir(spark)
-    if not base:
-        raise ValueError("set spark.checkpoint.dir (a shared folder) or pass work_dir")
-    return os.path.join(base, "sightline", job)
+    return os.path.join(shared_folder(spark), "sightline", job)
 
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
