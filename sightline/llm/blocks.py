@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 8 << 20
-SLOT_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 20
+SLOT_BYTES = 2 << 20
 LEAST_BLOCKS = 24
 DOCUMENTS = "block int, doc_id long, text string"
 SENT = "slot int, block int, keys binary, counts binary"
