@@ -102,8 +102,11 @@ def similar(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
-def near_sizes(a: Column, b: Column, percent: int) -> Column:
-    return (100 * F.least(a, b) >= percent * F.greatest(a, b))
+def may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can be similar enough if this is the first shingle in order that both
+    have: they share no more than either has ``left`` from here on."""
+    most = F.least(f"{a}.left", f"{b}.left")
+    return 100 * most >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size") - most)
 
 
 def link_classes(classes: DataFrame, percent: int) -> DataFrame:
@@ -111,31 +114,30 @@ def link_classes(classes: DataFrame, percent: int) -> DataFrame:
     n = F.size("grams")
     prefix = n - F.ceil(n * percent / 100).cast("int") + 1
     heads = stored(
-        classes.select("id", n.alias("size"), F.explode(F.slice("grams", F.lit(1), prefix)).alias("gram"))
-        .filter(F.col("gram") >= 1 << CLASS_BITS), "prefixes")
-    first = heads.groupBy("gram").agg(F.min(F.struct("id", "size")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+        classes.select("id", n.alias("size"), F.posexplode(F.slice("grams", F.lit(1), prefix)).alias("place", "gram"))
+        .filter(F.col("gram") >= 1 << CLASS_BITS)
+        .select("gram", F.struct("id", "size", (F.col("size") - F.col("place")).alias("left")).alias("own")), "prefixes")
+    first = heads.groupBy("gram").agg(F.min("own").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     pairs = (
-        heads.join(first, "gram").filter(F.col("id") != F.col("first.id"))
-        .filter(near_sizes(F.col("size"), F.col("first.size"), percent))
-        .select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct()
+        heads.join(first, "gram").filter((F.col("own.id") != F.col("first.id")) & may_link("own", "first", percent))
+        .select(F.col("own.id").alias("a"), F.col("first.id").alias("b")).distinct()
     )
     links = stored(similar(pairs, classes, percent), "links")
     found = connected_components(classes.select("id"), links)
 
-    placed = heads.join(found, "id")
+    placed = heads.join(found, F.col("own.id") == F.col("id")).drop("id")
     mixed = (
         placed.groupBy("gram").agg(F.min("component").alias("main"), F.max("component").alias("other"))
         .filter("main != other").select("gram", "main")
     )
     placed = stored(placed.join(mixed, "gram"), "prefixes")
-    aside = placed.filter("component != main").select(
-        "gram", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
+    aside = placed.filter("component != main").select("gram", F.col("own").alias("far"), F.col("component").alias("far_component"))
     apart = (
-        placed.select("gram", F.col("id").alias("a"), "size", "component", "main").join(aside, "gram")
-        .filter(F.col("component") != F.col("component_b"))
-        .filter((F.col("component") == F.col("main")) | (F.col("component") < F.col("component_b")))
-        .filter(near_sizes(F.col("size"), F.col("size_b"), percent))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        placed.join(aside, "gram")
+        .filter(F.col("component") != F.col("far_component"))
+        .filter((F.col("component") == F.col("main")) | (F.col("component") < F.col("far_component")))
+        .filter(may_link("own", "far", percent))
+        .select(F.least("own.id", "far.id").alias("a"), F.greatest("own.id", "far.id").alias("b")).distinct()
     )
     more = similar(apart, classes, percent)
     return connected_components(classes.select("id"), links.union(more))

@@ -51,16 +51,20 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (bounds[:-1], bounds[1:]) if len(values) else (bounds[:0], bounds[:0])
 
 
+def rolling_hash(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes from every position on."""
+    up, down = powers(1 << (len(data) - 1).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    return mixed((sums[width:] - sums[:-width]) * down[: len(data) - width + 1])
+
+
 def triggers(data: np.ndarray, length: int) -> np.ndarray:
-    """The trigger of every window of ``length`` bytes: the lowest rolling hash of a string half as long."""
-    width = length // 2
+    """The trigger of every window of ``length`` bytes: the lowest rolling hash of the strings two thirds as long in it."""
+    width = 2 * length // 3
     if len(data) < length:
         return np.zeros(0, np.uint64)
-    size = 1 << (len(data) - 1).bit_length()
-    up, down = powers(size)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
-    lowest = mixed((sums[width:] - sums[:-width]) * down[: len(data) - width + 1])
+    lowest = rolling_hash(data, width)
     covered, wanted = 1, length - width + 1
     while covered < wanted:
         step = min(covered, wanted - covered)
@@ -79,7 +83,7 @@ class Block:
         for doc_id, text in self.docs:
             found = triggers(np.frombuffer(text, np.uint8), length) if doc_id is not None else np.zeros(0, np.uint64)
             starts, ends = runs(found)
-            self.parses.append((starts, ends, found[starts]))
+            self.parses.append((starts, ends, mixed(found[starts])))
         held = [np.unique(keys) for _, _, keys in self.parses]
         self.keys, self.counts = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64), None)
 
@@ -142,6 +146,34 @@ def window_ranks(data: np.ndarray, length: int) -> np.ndarray:
     return rank
 
 
+def window_places(phrases: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The phrases' bytes, and the phrase and position of each window."""
+    sizes = np.fromiter(map(len, phrases), np.int64, len(phrases))
+    windows = sizes - length + 1
+    phrase = np.repeat(np.arange(len(sizes)), windows)
+    shift = (np.cumsum(sizes) - sizes) - (np.cumsum(windows) - windows)
+    return np.frombuffer(b"".join(phrases), np.uint8), phrase, np.arange(len(phrase)) + shift[phrase]
+
+
+def window_holders(phrases: list[bytes], smallest: np.ndarray, length: int) -> np.ndarray:
+    """The smallest document that has each window of each phrase.
+
+    Phrases none of whose windows can occur in another phrase are set apart by
+    a table of hashes; the suffix array orders the rest.
+    """
+    data, phrase, at = window_places(phrases, length)
+    cell = (rolling_hash(data, length)[at] >> np.uint64(42)).astype(np.int64)
+    busy = np.bincount(phrase, np.bincount(cell, minlength=1 << 22)[cell] > 1, minlength=len(phrases)) > 0
+    out = smallest[phrase]
+    if busy.any():
+        data, some, at = window_places([p for p, b in zip(phrases, busy) if b], length)
+        rank = window_ranks(data, length)[at]
+        least = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, rank, smallest[busy][some])
+        out[busy[phrase]] = least[rank]
+    return out
+
+
 def compare_slot(length: int) -> Callable[[pa.Table], pa.Table]:
     """For every phrase sent, one bit a window: whether a smaller document than the phrase's holder has it."""
 
@@ -152,19 +184,11 @@ def compare_slot(length: int) -> Callable[[pa.Table], pa.Table]:
             ends = np.cumsum(np.frombuffer(lengths, np.uint32).astype(np.int64)).tolist()
             parse.append(np.array([dictionary.setdefault(texts[a:b], len(dictionary)) for a, b in zip([0, *ends], ends)], np.int64))
             holders.append(np.frombuffer(held, np.int64))
-        sizes = np.fromiter(map(len, dictionary), np.int64, len(dictionary))
         smallest = np.full(len(dictionary), np.iinfo(np.int64).max)
         np.minimum.at(smallest, np.concatenate(parse), np.concatenate(holders))
-
-        windows = sizes - length + 1
-        firsts = np.cumsum(sizes) - sizes
+        windows = np.fromiter(map(len, dictionary), np.int64, len(dictionary)) - length + 1
         before = np.cumsum(windows) - windows
-        phrase = np.repeat(np.arange(len(sizes)), windows)
-        at = np.arange(len(phrase)) - before[phrase] + firsts[phrase]
-        rank = window_ranks(np.frombuffer(b"".join(dictionary), np.uint8), length)[at]
-        holder = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(holder, rank, smallest[phrase])
-        holder = holder[rank]
+        holder = window_holders(list(dictionary), smallest, length)
 
         marks = []
         for phrases, held in zip(parse, holders):
