@@ -42,6 +42,8 @@ STYLES = 8
 #: Training documents that the styles are fitted on. Everything counted covers all of them.
 FITTED_DOCUMENTS = 1500
 CONTEXT, SCORED, BATCH = 16, 32, 512
+#: Larger blocks than elsewhere, as work on distinct words weighs most here.
+BLOCK_BYTES = 5 << 20
 END = b"\n"
 SPELL_END = 0.01
 #: Weight of a subword's overall frequency against its counts after the subword before.
@@ -79,7 +81,12 @@ class Gate:
         q, k, v, out, bias = self.weights
         self.x, self.last = x, x[:, -SCORED:]
         self.q, self.k, self.v = self.last @ q, x @ k, x @ v
-        self.seen = softmax(np.where(open_, self.q @ self.k.transpose(0, 2, 1) / np.float32(STYLES**0.5), np.float32(-1e9)))
+        seen = self.q @ self.k.transpose(0, 2, 1)
+        seen *= np.float32(STYLES**-0.5)
+        np.exp(np.clip(seen, -60, 60, out=seen), out=seen)
+        seen *= open_
+        seen /= np.maximum(seen.sum(axis=-1, keepdims=True), np.float32(1e-30))
+        self.seen = seen
         self.mixed = self.seen @ self.v
         return softmax(self.mixed @ out + bias[0])
 
@@ -110,6 +117,7 @@ class Text:
     words: list[bytes]
     at: np.ndarray
     ends: np.ndarray
+    ids: np.ndarray | None = None
 
     @classmethod
     def of(cls, table: pa.Table) -> Text:
@@ -124,8 +132,9 @@ class Text:
 
     def subwords(self, tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
         """Subword ids of all distinct words, and where each word's begin: at the subword that holds its space."""
-        ids = encoder(tokenizer).encode_to_numpy(" " + b" ".join(self.words).decode(), disallowed_special=())
-        return ids, np.flatnonzero(space_ids(tokenizer)[ids])
+        if self.ids is None:
+            self.ids = encoder(tokenizer).encode_to_numpy(" " + b" ".join(self.words).decode(), disallowed_special=())
+        return self.ids, np.flatnonzero(space_ids(tokenizer)[self.ids])
 
     def chains(self, tokenizer: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Subwords with the one before each, word after word, and where each word's begin.
@@ -321,7 +330,7 @@ def score_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     ``base_score`` is the text under smoothed word frequencies, ``score`` under
     the model. A null text is empty: its end alone is scored.
     """
-    blocks, bits = in_blocks(docs)
+    blocks, bits = in_blocks(docs, BLOCK_BYTES)
     some = blocks.filter(~held_out(F.col("doc_id"))).select("text", F.xxhash64("doc_id", "text").alias("order"))
     fitted = [r.text for r in some.orderBy("order").limit(FITTED_DOCUMENTS).collect()]
     log_styles = fit_styles(fitted, tokenizer)

@@ -206,26 +206,31 @@ def cut_passages(length: int, bits: int) -> Callable[[pa.Table, pa.Table], pa.Ta
         block = Block(table, length)
         marked = np.array(returned.column("marks").to_pylist(), bool)
         block.compare(received(returned.filter(pa.array(~marked))), bits)
-        marks: dict[int, dict[bytes, np.ndarray]] = {}
+        marks: dict[int, np.ndarray] = {}
+        hits: dict[int, dict[bytes, int]] = {}
         of_slot = returned.filter(pa.array(marked))
         for slot, packed in zip(of_slot.column("slot").to_pylist(), of_slot.column("totals").to_pylist()):
-            ends = np.cumsum([len(phrase) - length + 1 for phrase in block.slots[slot]])
-            flags = np.unpackbits(np.frombuffer(packed, np.uint8), count=int(ends[-1])).astype(bool)
-            marks[slot] = dict(zip(block.slots[slot], np.split(flags, ends[:-1])))
+            sizes = np.fromiter(map(len, block.slots[slot]), np.int64, len(block.slots[slot])) - length + 1
+            starts = np.cumsum(sizes) - sizes
+            marks[slot] = np.unpackbits(np.frombuffer(packed, np.uint8), count=int(sizes.sum()))
+            some = np.maximum.reduceat(marks[slot], starts) > 0
+            hits[slot] = {phrase: start for phrase, start, hit in zip(block.slots[slot], starts.tolist(), some.tolist()) if hit}
         out = []
         for (doc_id, text), places in zip(block.docs, block.places):
             if not places:
                 out.append((doc_id, len(text), [], text))
                 continue
-            change = np.zeros(len(text) + 1, np.int64)
+            flags = np.zeros(len(text), np.int8)
             for start, end, slot, phrase in places:
                 if block.slots[slot][phrase] < doc_id:
-                    change[start] += 1
-                    change[end + length - 1] -= 1
-                elif (flags := marks[slot][phrase]).any():
-                    hits = start + np.flatnonzero(flags)
-                    change[hits] += 1
-                    change[hits + length] -= 1
+                    flags[start:end] = 1
+                elif (at := hits[slot].get(phrase)) is not None:
+                    flags[start:end] = marks[slot][at : at + end - start]
+            begins = np.flatnonzero(np.diff(flags, prepend=0) == 1)
+            ends = np.flatnonzero(np.diff(flags, append=0) == -1) + length
+            change = np.zeros(len(text) + 1, np.int64)
+            change[begins] += 1
+            np.subtract.at(change, ends, 1)
             removed = np.cumsum(change)[:-1] > 0
             edges = np.flatnonzero(np.diff(np.r_[False, removed, False].astype(np.int8))).reshape(-1, 2).tolist()
             kept = np.frombuffer(text, np.uint8)[~removed].tobytes() if edges else text
