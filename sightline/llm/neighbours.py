@@ -65,7 +65,7 @@ def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vec_id
 
 
 def neighbour_distance(vectors: DataFrame, queries: DataFrame, k: int, longest: float) -> float:
-    """Typical distance to the k-th neighbour, from a full search for a few queries."""
+    """A distance within which nine queries in ten have their k-th neighbour, from a full search for a few."""
     some = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FITTED_QUERIES).collect()
     ids, wanted = np.array([r.vec_id for r in some]), np.array([r.v for r in some])
 
@@ -76,9 +76,9 @@ def neighbour_distance(vectors: DataFrame, queries: DataFrame, k: int, longest:
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = vectors.mapInArrow(search, "query_id long, vec_id long, score double").withColumn("rank", F.row_number().over(order))
-    last = found.filter(F.col("rank") <= k).groupBy("query_id").agg(F.min("score").alias("score")).agg(F.avg("score")).first()[0]
-    norms = (wanted**2).sum(axis=1).mean()
-    return math.sqrt(max(norms + longest**2 - 2 * (last or 0.0), 1e-6 * longest**2))
+    last = {r.query_id: r.score for r in found.filter(F.col("rank") <= k).groupBy("query_id").agg(F.min("score").alias("score")).collect()}
+    squares = (wanted**2).sum(axis=1) + longest**2 - 2 * np.array([last.get(i, 0.0) for i in ids.tolist()])
+    return math.sqrt(max(float(np.quantile(squares, 0.9)), 1e-6 * longest**2))
 
 
 class Tables:

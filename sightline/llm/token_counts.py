@@ -142,7 +142,7 @@ class Counter(dict):
         if a.state is None:
             return StateMap(a.head + b.head, b.count, b.state)
         state, count = self.machine.run(a.state, b.head)
-        return StateMap(a.head, a.count + count + b.count, b.state or state)
+        return StateMap(a.head, a.count + count + b.count, state if b.state is None else b.state)
 
     def count(self, text: str) -> int:
         if not text:
