@@ -11,18 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.plans import approx, effort, matching, models, profiles, records, reports, spatial, taxa, traits
 from sightline.session import use_utc
-from sightline.sources.tables import Tables
+from sightline.sources.tables import Tables, read_table
 
 # Reporting day of the current survey period; the map, audits and watchlist
 # checks are computed as of this day unless a caller passes another.
 DEFAULT_AS_OF = "2026-07-01"
 
+# Columns the survey map fills with empty text when a delivery lacks them.
+MAP_OPTIONAL = [c for c in reports.MAP_COLUMNS if c != "eventDate"]
+
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
     use_utc(spark)
     return Tables(spark, folder)
 
 
+def _delivered(spark: SparkSession, folder: str, *optional: str) -> DataFrame:
+    """The occurrences without those of the ``optional`` columns that the delivery lacks."""
+    use_utc(spark)
+    return read_table(spark, folder, "occurrences", optional)
+
+
 def order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_summary(_tables(spark, folder).occurrences)
 
@@ -44,12 +53,12 @@ def key_species_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def at_risk_register(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return reports.at_risk_register(t.occurrences, t.conservation_status)
+    return reports.at_risk_register(_delivered(spark, folder, "sensitive"), t.conservation_status)
 
 
 def at_risk_register_top20(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return reports.at_risk_register_top20(t.occurrences, t.conservation_status)
+    return reports.at_risk_register_top20(_delivered(spark, folder, "sensitive"), t.conservation_status)
 
 
 def bird_trait_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,21 +71,21 @@ def nest_sheet_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_survey_map(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.recent_survey_map(_tables(spark, folder).occurrences, as_of)
+    return reports.recent_survey_map(_delivered(spark, folder, *MAP_OPTIONAL), as_of)
 
 
 def survey_map_preview(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.survey_map_preview(_tables(spark, folder).occurrences, as_of)
+    return reports.survey_map_preview(_delivered(spark, folder, *MAP_OPTIONAL), as_of)
 
 
 def sighting_timeline(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return reports.sighting_timeline(t.occurrences, t.introduced_taxa)
+    return reports.sighting_timeline(_delivered(spark, folder, "establishmentMeans"), t.introduced_taxa)
 
 
 def timeline_filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return reports.timeline_filter_funnel(t.occurrences, t.introduced_taxa)
+    return reports.timeline_filter_funnel(_delivered(spark, folder, "establishmentMeans"), t.introduced_taxa)
 
 
 # ---------------------------------------------------------------------------
@@ -336,7 +345,7 @@ def record_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def occurrence_clean_store(spark: SparkSession, folder: str) -> DataFrame:
-    return records.clean_occurrences(_tables(spark, folder).occurrences)
+    return records.clean_occurrences(_delivered(spark, folder, "sensitive"))
 
 
 

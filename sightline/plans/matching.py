@@ -20,7 +20,7 @@ def _deletions_once(words: Column) -> Column:
             words,
             lambda w: F.transform(
                 F.sequence(F.lit(1), F.greatest(F.length(w), F.lit(1))),
-                lambda i: F.concat(F.substring(w, 1, i - 1), F.substring(w, i + 1, 1 << 20)),
+                lambda i: F.concat(F.substring(w, 1, i - 1), F.substring(w, i + 1, F.length(w))),
             ),
         )
     )

@@ -38,7 +38,7 @@ PLACEMARK = T.StructType(
 def read_boundaries_kml(spark: SparkSession, path: str, id_field: str = "boundary_id") -> DataFrame:
     """One row per Placemark with a polygon: ``boundary_id, name, ring`` (points in file
     order, altitude dropped, closing point kept as written)."""
-    marks = spark.read.format("xml").option("rowTag", "Placemark").option("ignoreSurroundingSpaces", True).schema(PLACEMARK).load(path)
+    marks = spark.read.format("xml").option("rowTag", "Placemark").option("ignoreSurroundingSpaces", False).schema(PLACEMARK).load(path)
     coords = F.col("Polygon.outerBoundaryIs.LinearRing.coordinates")
     triples = F.filter(F.split(F.trim(F.regexp_replace(coords, r"\s+", " ")), " "), lambda s: s != "")
     ring = F.transform(

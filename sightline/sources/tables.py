@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sightline.schema import TABLE_SCHEMAS
 
@@ -13,13 +15,18 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, optional: Iterable[str] = ()) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the declared schema of ``name``.
 
     Columns bind by name; Catalyst prunes unused columns and pushes filters
-    into the Parquet scan.
+    into the Parquet scan. A declared column that the file lacks is null, but
+    one named in ``optional`` stays absent, for reports that have another rule
+    without it.
     """
     schema = TABLE_SCHEMAS.get(name)
+    if schema is not None and optional:
+        present = set(spark.read.parquet(table_path(folder, name)).columns)
+        schema = StructType([f for f in schema if f.name in present or f.name not in optional])
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_path(folder, name))
 

@@ -69,14 +69,14 @@ def run_to_completion(
 
 def read_parts(spark: SparkSession, parts: str, schema: StructType) -> DataFrame:
     """All partial results written so far (empty when no batch has run)."""
-    try:
-        return spark.read.schema(schema).parquet(parts).select(*schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_table_or_empty(spark, parts, schema)
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``, or no rows if the path doesn't exist; any other error is raised."""
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

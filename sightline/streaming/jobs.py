@@ -28,19 +28,15 @@ def occurrence_update_stream(
 ) -> DataFrame:
     """Apply export deliveries arriving as files to the current occurrence state.
 
-    The state starts as ``occ`` (every row older than any update); each batch
-    is merged by record_id, newest ``exported_at`` winning, into a new
-    committed version of the state table. Re-merging a replayed batch cannot
-    change the state, so restarts never double-apply.
+    The state is ``occ`` (every row older than any update) and, of each batch,
+    the newest version per record in a folder named by the batch. A batch
+    writes in proportion to its own size, and one that is replayed after a stop
+    overwrites its own folder, so no delivery is lost or applied twice.
     """
     use_utc(spark)
     wd = job_dir(spark, "occurrence_update_stream", work_dir)
-    state = os.path.join(wd, "state")
-    if records.read_current(spark, state) is None:
-        records.merge_into_table(spark, state, spark.createDataFrame([], OCCURRENCE_UPDATES), initial=occ)
-    stream = file_stream(spark, deliveries, OCCURRENCE_UPDATES, max_files_per_trigger)
-    run_to_completion(stream, wd, after_batch=lambda batch, _id: records.merge_into_table(spark, state, batch))
-    return records.read_current(spark, state)
+    parts = run_to_completion(file_stream(spark, deliveries, OCCURRENCE_UPDATES, max_files_per_trigger), wd, records.newest_versions)
+    return records.current_versions(occ, read_parts(spark, parts, OCCURRENCE_UPDATES))
 
 
 EXPORT_COUNTS = T.StructType(
@@ -153,21 +149,20 @@ def streaming_recent_map_refresh(
     work_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep the recent survey map current while deliveries stream in: each batch is merged
-    into the current state and the map table is rewritten from that state."""
+    """Keep the recent survey map current while deliveries stream in: each batch stores its
+    newest versions, and the map table is rewritten from the state they give."""
     use_utc(spark)
     wd = job_dir(spark, "streaming_recent_map_refresh", work_dir)
-    state, map_path = os.path.join(wd, "state"), os.path.join(wd, "map")
+    parts, map_path = os.path.join(wd, "parts"), os.path.join(wd, "map")
 
-    def refresh(batch: DataFrame, _batch_id: int) -> None:
-        current = records.merge_into_table(spark, state, batch)
-        reports.recent_survey_map(current, as_of).write.mode("overwrite").parquet(map_path)
+    def current_map() -> DataFrame:
+        return reports.recent_survey_map(records.current_versions(occ, read_parts(spark, parts, OCCURRENCE_UPDATES)), as_of)
 
-    if records.read_current(spark, state) is None:
-        records.merge_into_table(spark, state, spark.createDataFrame([], OCCURRENCE_UPDATES), initial=occ)
-        reports.recent_survey_map(records.read_current(spark, state), as_of).write.mode("overwrite").parquet(map_path)
-    run_to_completion(file_stream(spark, deliveries, OCCURRENCE_UPDATES, max_files_per_trigger), wd, after_batch=refresh)
-    return spark.read.parquet(map_path).orderBy(*[F.col(f"`{c}`").asc_nulls_last() for c in reports.MAP_ORDER])
+    def refresh(_batch: DataFrame, _batch_id: int) -> None:
+        current_map().write.mode("overwrite").parquet(map_path)
+
+    run_to_completion(file_stream(spark, deliveries, OCCURRENCE_UPDATES, max_files_per_trigger), wd, records.newest_versions, refresh)
+    return current_map()
 
 
 ORDER_COMPACT = T.StructType(
