@@ -10,6 +10,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import date
 
 from sightline.plans import jobs
 from sightline.plans.batch import report_batch_run
@@ -31,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data", nargs="?")
     parser.add_argument("out", nargs="?")
     parser.add_argument("--format", choices=["csv", "parquet"], default="csv")
-    parser.add_argument("--as-of", default=jobs.DEFAULT_AS_OF)
+    parser.add_argument("--as-of", default=date.today().isoformat(), help="reporting day; today if not given")
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
     if args.job == "list":

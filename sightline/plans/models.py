@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +16,8 @@ from sightline.functions.labels import is_generalised
 LABELS = {"verified": 1.0, "unconfirmed": 0.0}
 CATEGORICAL = ["dataResourceName", "basisOfRecord", "class", "order", "taxonRank", "establishmentMeans", "recordedBy"]
 HOLDOUT_MODULUS = 5
+#: Categories are hashed to this many inputs, so the model's size does not follow the number of observers.
+HASHED_FEATURES = 1 << 14
 
 
 def verification_features(occ: DataFrame) -> DataFrame:
@@ -36,16 +42,13 @@ def verification_features(occ: DataFrame) -> DataFrame:
 def _pipeline():
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher, VectorAssembler
 
-    idx = [f"{c}_idx" for c in CATEGORICAL]
-    vec = [f"{c}_vec" for c in CATEGORICAL]
     numeric = ["event_year", "undated", "mapped", "generalised", "counted", "remarks_len", "has_habitat"]
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=CATEGORICAL, outputCols=idx, handleInvalid="keep"),
-            OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
-            VectorAssembler(inputCols=vec + numeric, outputCol="features"),
+            FeatureHasher(inputCols=CATEGORICAL, outputCol="hashed", numFeatures=HASHED_FEATURES),
+            VectorAssembler(inputCols=["hashed", *numeric], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, standardization=True),
         ]
     )
@@ -83,17 +86,49 @@ def verification_model(occ: DataFrame) -> DataFrame:
     return _p1(model.transform(feats.filter(F.col("label").isNull()))).select("record_id", "p_verified")
 
 
+def fit_occupancy(
+    visits: np.ndarray, without: np.ndarray, found: np.ndarray, seen: np.ndarray, missed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Most likely occupancy and detection probability per visit, for several taxa at once.
+
+    A taxon occupies a cell with probability ``psi`` and is then recorded on a
+    visit with probability ``p``. ``without[t, i]`` is the number of cells with
+    ``visits[i]`` visits in which taxon ``t`` was never recorded; ``found``
+    counts the cells that have it, ``seen`` and ``missed`` the visits to those
+    with and without a record. Both slopes of the likelihood are followed to
+    zero by halving: for ``psi`` at a given ``p``, then for ``p``.
+    """
+
+    def best_psi(hit: np.ndarray) -> np.ndarray:
+        low, high = np.zeros(len(found)), np.ones(len(found))
+        for _ in range(50):
+            psi = (low + high) / 2
+            rising = found / psi > (without * hit / (1 - psi[:, None] * hit)).sum(axis=1)
+            low, high = np.where(rising, psi, low), np.where(rising, high, psi)
+        return (low + high) / 2
+
+    low, high = np.zeros(len(found)), np.ones(len(found))
+    for _ in range(50):
+        p = (low + high) / 2
+        blank = (1 - p)[:, None] ** visits
+        psi = best_psi(1 - blank)
+        lost = without * psi[:, None] * visits * blank / (1 - psi[:, None] * (1 - blank))
+        rising = seen / p > (missed + lost.sum(axis=1)) / (1 - p)
+        low, high = np.where(rising, p, low), np.where(rising, high, p)
+    p = (low + high) / 2
+    return best_psi(1 - (1 - p)[:, None] ** visits), p
+
+
 def species_occupancy_model(occ: DataFrame, cell_size: float = 0.01) -> DataFrame:
     """Per clean taxon: share of surveyed 0.01-degree cells it occupies, corrected for
     imperfect detection from repeated observer-days.
 
-    A site is a grid cell and a visit is one observer-day in it. For each taxon,
-    p is the share of visits to its detected cells on which it was recorded
-    (per-visit detection probability); a present taxon is found at a site with
-    K visits with probability 1 - (1 - p)^K. Occupancy is the naive share of
-    detected cells divided by that probability averaged over the detected
-    cells, capped at 1. Everything is computed from per-cell and per-(taxon,
-    cell) aggregates; taxa are never paired with cells they were not seen in.
+    A site is a grid cell and a visit is one observer-day in it. Occupancy and
+    detection probability are fitted by maximum likelihood (``fit_occupancy``)
+    on counts of cells by number of visits. Cells without the taxon are the
+    surveyed cells less those that have it, so taxa are never paired with
+    cells they were not seen in. Where no cell was visited twice, detection
+    can't be told from absence and both estimates are null.
     """
     from sightline.functions.geo import grid_cell
     from sightline.functions.names import clean_collapse
@@ -110,7 +145,9 @@ def species_occupancy_model(occ: DataFrame, cell_size: float = 0.01) -> DataFram
         .filter(F.col("d").isNotNull())
     )
     visits = rows.select("lat_cell", "lon_cell", "recordedBy", "d").distinct().groupBy("lat_cell", "lon_cell").agg(F.count(F.lit(1)).alias("k"))
-    surveyed = visits.agg(F.count(F.lit(1)).alias("cells_surveyed"))
+    # Distinct visit counts: n of them take at least n * n / 2 visits, so the list stays short.
+    surveyed = visits.groupBy("k").count().orderBy("k").toPandas()
+    ks, cells = surveyed["k"].to_numpy(np.int64), surveyed["count"].to_numpy(np.int64)
     detections = (
         rows.filter(F.col("clean_name").isNotNull())
         .select("clean_name", "lat_cell", "lon_cell", "recordedBy", "d")
@@ -119,21 +156,29 @@ def species_occupancy_model(occ: DataFrame, cell_size: float = 0.01) -> DataFram
         .agg(F.count(F.lit(1)).alias("det"))
         .join(visits, ["lat_cell", "lon_cell"])
     )
-    per_taxon = detections.groupBy("clean_name").agg(
-        F.count(F.lit(1)).alias("cells_detected"), (F.sum("det") / F.sum("k")).alias("detection_prob")
-    )
-    found = detections.join(per_taxon, "clean_name").groupBy("clean_name").agg(
-        F.avg(1 - F.pow(1 - F.col("detection_prob"), F.col("k"))).alias("p_found")
-    )
-    return (
-        per_taxon.join(found, "clean_name")
-        .join(surveyed, F.lit(True))
-        .select(
-            "clean_name",
-            "cells_surveyed",
-            "cells_detected",
-            "detection_prob",
-            (F.col("cells_detected") / F.col("cells_surveyed")).alias("naive_occupancy"),
-            F.least(F.lit(1.0), F.col("cells_detected") / F.col("cells_surveyed") / F.col("p_found")).alias("occupancy"),
-        )
+    per_taxon = (
+        detections.groupBy("clean_name", "k").agg(F.count(F.lit(1)).alias("n"), F.sum("det").alias("det"))
+        .groupBy("clean_name").agg(
+            F.sum("n").alias("found"), F.sum("det").alias("seen"), F.sum(F.col("n") * F.col("k") - F.col("det")).alias("missed"),
+            F.collect_list("k").alias("ks"), F.collect_list("n").alias("ns"))
     )
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        step = max(1, (1 << 20) // max(1, len(ks)))
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                taxa = batch.iloc[start : start + step]
+                without = np.tile(cells, (len(taxa), 1))
+                for row, some, counts in zip(without, taxa["ks"], taxa["ns"]):
+                    np.subtract.at(row, np.searchsorted(ks, some), counts)
+                found = taxa["found"].to_numpy()
+                psi = p = np.full(len(taxa), np.nan)
+                if ks[-1] > 1:
+                    psi, p = fit_occupancy(ks, without, found, taxa["seen"].to_numpy(), taxa["missed"].to_numpy())
+                yield pd.DataFrame({
+                    "clean_name": taxa["clean_name"], "cells_surveyed": cells.sum(), "cells_detected": found,
+                    "detection_prob": p, "naive_occupancy": found / cells.sum(), "occupancy": psi,
+                })
+
+    return per_taxon.mapInPandas(
+        fit, "clean_name string, cells_surveyed long, cells_detected long, detection_prob double, naive_occupancy double, occupancy double")
