@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.plans import approx, effort, matching, models, profiles, records, reports, spatial, taxa, traits
-from sightline.session import use_utc
+from sightline.session import new_folder, use_utc
 from sightline.sources.tables import Tables, read_table
 
 # Reporting day of the current survey period; the map, audits and watchlist
@@ -112,8 +112,9 @@ def sensitive_share_by_class(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.sensitive_share_by_class(_tables(spark, folder).occurrences)
 
 
-def occurrence_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.occurrence_quarantine(_tables(spark, folder).occurrences)
+def occurrence_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Splits the occurrences into a clean and a quarantine table under ``out`` (by default a new shared folder)."""
+    return profiles.occurrence_quarantine(_tables(spark, folder).occurrences, out or new_folder(spark, "checked"))
 
 
 def duplicate_sighting_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,9 +335,12 @@ def update_feed_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     return records.update_feed_dedupe(_tables(spark, folder).occurrence_updates)
 
 
-def occurrence_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def occurrence_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stores the current version of every record in ``out`` (by default a new shared folder) and returns it."""
     t = _tables(spark, folder)
-    return records.occurrence_upsert(t.occurrences, t.occurrence_updates)
+    path = out or new_folder(spark, "current")
+    records.occurrence_upsert(t.occurrences, t.occurrence_updates).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def record_change_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,9 +348,9 @@ def record_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return records.record_change_log(t.occurrences, t.occurrence_updates)
 
 
-def occurrence_clean_store(spark: SparkSession, folder: str) -> DataFrame:
-    return records.clean_occurrences(_delivered(spark, folder, "sensitive"))
-
+def occurrence_clean_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes the cleaned occurrences to ``out`` (by default a new shared folder) and returns them."""
+    return records.write_clean_store(_delivered(spark, folder, "sensitive"), out or new_folder(spark, "clean"))
 
 
 def trait_name_fuzzy_match(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:

@@ -170,16 +170,16 @@ def validation_reasons(occ: DataFrame) -> DataFrame:
     return occ.withColumn("reasons", F.filter(reasons, lambda r: r.isNotNull()))
 
 
-def occurrence_quarantine(occ: DataFrame) -> DataFrame:
-    """One row per failing (record_id, reason); rows that pass every check are absent."""
-    return validation_reasons(occ).select("record_id", F.explode("reasons").alias("reason"))
+def occurrence_quarantine(occ: DataFrame, path: str) -> DataFrame:
+    """Write passing rows to ``path/clean`` and failing rows, with their reasons, to ``path/quarantine``.
 
-
-def split_quarantine(occ: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write passing rows to the clean table and failing rows, with their reasons, to the quarantine table."""
+    Both tables must be new. Returns one row per failing (record_id, reason),
+    read from the quarantine table; rows that pass every check are absent.
+    """
     checked = validation_reasons(occ)
-    checked.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
-    checked.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
+    checked.filter(F.size("reasons") == 0).drop("reasons").write.parquet(f"{path}/clean")
+    checked.filter(F.size("reasons") > 0).write.parquet(f"{path}/quarantine")
+    return occ.sparkSession.read.parquet(f"{path}/quarantine").select("record_id", F.explode("reasons").alias("reason"))
 
 
 OCCURRENCE_QUARANTINE_SQL = f"""
