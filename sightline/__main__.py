@@ -3,6 +3,8 @@
     python -m sightline <job> <data folder> <output folder> [--format csv|parquet]
     python -m sightline report-batch <data folder> <output folder> [--as-of YYYY-MM-DD]
     python -m sightline list
+
+The output folder of a single job must be new; nothing that exists is replaced.
 """
 
 from __future__ import annotations
@@ -52,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.format == "csv":
         write_csv_report(df, args.out)
     else:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     return 0
 
 

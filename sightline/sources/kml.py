@@ -51,7 +51,7 @@ def read_boundaries_kml(spark: SparkSession, path: str, id_field: str = "boundar
 
 def ingest_boundaries_kml(spark: SparkSession, kml_path: str, parquet_path: str) -> DataFrame:
     """Read polygons from KML and write them as a table."""
-    read_boundaries_kml(spark, kml_path).write.mode("overwrite").parquet(parquet_path)
+    read_boundaries_kml(spark, kml_path).write.parquet(parquet_path)
     from sightline.schema import BOUNDARIES
 
     return spark.read.schema(BOUNDARIES).parquet(parquet_path)
