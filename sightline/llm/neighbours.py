@@ -9,6 +9,10 @@ before looking. Queries visit buckets from the likeliest on until the tables
 together reach the wanted chance of success. The candidates are ranked by
 their exact inner product.
 
+That chance holds for neighbours up to one distance, which most queries have
+theirs within. A query that then has fewer than the wanted neighbours, or has
+its last one farther away, is compared with all vectors.
+
 Buckets are cut into segments of bounded size, on the side of the vectors and
 on that of the queries, so a crowded bucket is many tasks' work and no
 candidate is left out.
@@ -25,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.session import stored
+
 SEGMENT = 4096
 #: Queries whose true neighbours are searched for exhaustively to learn how far neighbours are.
 FITTED_QUERIES = 32
@@ -121,11 +127,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 2
     non-finite components take no part. Returns ``query_id, rank, vec_id,
     score``, nearest first and ties to the smaller id; equal rows count once.
     """
-    stored = usable(vectors)
-    size = stored.agg(F.max(F.size("v")), F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()
+    present = usable(vectors)
+    size = present.agg(F.max(F.size("v")), F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)), F.count(F.lit(1))).first()
     asked = usable(queries).filter(F.size("v") == (size[0] or 0))
     longest = math.sqrt(size[1] or 1.0)
-    spread = neighbour_distance(stored, asked, k, longest) if size[0] and not asked.isEmpty() else 1.0
+    spread = neighbour_distance(present, asked, k, longest) if size[0] and not asked.isEmpty() else 1.0
     index = Tables(size[0] or 1, longest, spread, tables, projections, success, seed)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,25 +151,39 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 2
                     [pa.array(np.full(len(buckets), table), pa.int32()), buckets, *(c.take(rows) for c in batch.columns)],
                     ["table", "bucket", "vec_id", "v"])
 
-    schema, key = "table int, bucket long, vec_id long, v array<double>", ["table", "bucket"]
-    held, visits = stored.mapInArrow(store, schema), asked.mapInArrow(probe, schema)
-    parts = lambda rows, name: rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / SEGMENT).cast("int").alias(name))
-    counts = parts(held, "vector_parts").join(parts(visits, "query_parts"), key)
-    own, every = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = [*key, "vector_part", "query_part"]
-    held = held.join(counts, key).withColumn("vector_part", own("vector_parts")).withColumn("query_part", every("query_parts"))
-    visits = visits.join(counts, key).withColumn("query_part", own("query_parts")).withColumn("vector_part", every("vector_parts"))
-
     def compare(rows: pa.Table, asking: pa.Table) -> pa.Table:
         if not rows.num_rows or not asking.num_rows:
             return best(np.zeros((0, 1)), np.zeros(0, np.int64), np.zeros((0, 1)), np.zeros(0, np.int64), k)
         return best(matrix(asking.column("v")), asking.column("vec_id").to_numpy(), matrix(rows.column("v")), rows.column("vec_id").to_numpy(), k)
 
-    found = (
-        held.select(*columns, "vec_id", "v").groupBy(columns)
-        .cogroup(visits.select(*columns, "vec_id", "v").groupBy(columns))
-        .applyInArrow(compare, "query_id long, vec_id long, score double")
-    )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return merged.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def compared(held: DataFrame, visits: DataFrame, columns: list[str]) -> DataFrame:
+        return (
+            held.select(*columns, "vec_id", "v").groupBy(columns)
+            .cogroup(visits.select(*columns, "vec_id", "v").groupBy(columns))
+            .applyInArrow(compare, "query_id long, vec_id long, score double")
+        )
+
+    def ranked(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return merged.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    schema, key = "table int, bucket long, vec_id long, v array<double>", ["table", "bucket"]
+    held, visits = present.mapInArrow(store, schema), asked.mapInArrow(probe, schema)
+    parts = lambda rows, name: rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / SEGMENT).cast("int").alias(name))
+    counts = parts(held, "vector_parts").join(parts(visits, "query_parts"), key)
+    own = lambda n: F.pmod(F.xxhash64("vec_id"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    parted = ["vector_part", "query_part"]
+    held = held.join(counts, key).withColumn("vector_part", own(F.col("vector_parts"))).withColumn("query_part", every(F.col("query_parts")))
+    visits = visits.join(counts, key).withColumn("query_part", own(F.col("query_parts"))).withColumn("vector_part", every(F.col("vector_parts")))
+    found = stored(ranked(compared(held, visits, [*key, *parted])), "neighbours")
+
+    last = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("score"))
+    square = F.aggregate("v", F.lit(longest**2), lambda s, x: s + x * x) - 2 * F.col("score")
+    settled = (F.col("n") == k) & (square <= spread**2 * (1 + 1e-9))
+    rest = stored(asked.join(last, "vec_id", "left").filter(~F.coalesce(settled, F.lit(False))).select("vec_id", "v"), "queries")
+    vector_parts, query_parts = (F.lit(-(-n // SEGMENT) or 1) for n in (size[2], rest.count()))
+    held = present.withColumn("vector_part", own(vector_parts)).withColumn("query_part", every(query_parts))
+    visits = rest.withColumn("query_part", own(query_parts)).withColumn("vector_part", every(vector_parts))
+    return ranked(found.drop("rank").unionByName(compared(held, visits, parted)))

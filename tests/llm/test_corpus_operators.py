@@ -188,6 +188,28 @@ def test_neighbours_find_nine_in_ten(spark):
     assert neighbours.nearest(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_neighbours_of_scattered_vectors_among_clusters(spark):
+    draw = np.random.default_rng(3)
+    centres = draw.normal(size=(20, 12))
+    vectors = np.concatenate([np.repeat(centres, 30, axis=0) + 0.01 * draw.normal(size=(600, 12)), 3 * draw.normal(size=(20, 12))])
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for r in neighbours.nearest(frame, frame.filter("vec_id % 3 = 0 or vec_id >= 600"), k=5).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    for q in range(600, 620):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        assert found[q] == np.argsort(-scores)[:5].tolist()
+    assert len(found) == 220 and all(len(ids) == 5 for ids in found.values())
+
+
+def test_neighbours_are_all_others_in_a_small_table(spark):
+    vectors = np.random.default_rng(4).normal(size=(10, 12)) * np.geomspace(0.01, 100, 10)[:, None]
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    pairs = {(r.query_id, r.vec_id) for r in neighbours.nearest(frame, frame, k=20).collect()}
+    assert pairs == {(a, b) for a in range(10) for b in range(10) if a != b}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda day, hour: datetime(2026, 1, day, hour)
     tag = lambda value: [("ETag", value), ("Content-Length", "5"), ("X-New", value)]
