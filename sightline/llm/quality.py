@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 MEASURES = {
@@ -77,20 +78,24 @@ def measure_text(text: str) -> tuple[int, ...]:
     )
 
 
-def build_ledger(docs: DataFrame) -> DataFrame:
+def build_ledger(docs: DataFrame, rows: bool = False) -> DataFrame:
     """``doc_id``, the measurements, and ``failures`` with one bit per rule of ``RULES``.
 
     One row per row of ``docs``; a null text counts as empty and fails on its
-    number of words. Columns other than ``doc_id`` and ``text`` are not read.
+    number of words. Columns other than ``doc_id`` and ``text`` are not read,
+    unless ``rows`` asks for the whole row as a struct ``row`` beside its figures.
     """
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.array([measure_text(t.as_py() or "") for t in batch.column(1)], np.int64).reshape(-1, len(MEASURES))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, rows.T)], ["doc_id", *MEASURES])
-
-    schema = "doc_id long, " + ", ".join(f"{name} long" for name in MEASURES)
-    measures = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(measured, schema)
+            figures = np.array([measure_text(t.as_py() or "") for t in batch.column(1)], np.int64).reshape(-1, len(MEASURES))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *map(pa.array, figures.T), *batch.columns[2:]], ["doc_id", *MEASURES, *batch.schema.names[2:]])
+
+    whole = [F.struct(*docs.columns).alias("row")] if rows else []
+    read = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *whole)
+    schema = StructType([StructField(name, LongType()) for name in ("doc_id", *MEASURES)] + read.schema.fields[2:])
+    measures = read.mapInArrow(measured, schema)
     bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())]
     failures = bits[0]
     for bit in bits[1:]:
