@@ -8,7 +8,7 @@ before decides how much each counts for the next one:
 
 - Every subword has a vector, its log-probability in each style; a word is the
   mean of its subwords' vectors. The styles are fitted by expectation
-  maximisation on a bounded number of training documents.
+  maximisation on all training documents.
 - The gate is one causal attention layer, trained in numpy. All blocks of text
   train it on all their training documents at once, and their weights are
   averaged.
@@ -39,8 +39,10 @@ from sightline.llm.words import WordNumbers, lower_words, mixed
 from sightline.session import stored
 
 STYLES = 8
-#: Training documents that the styles are fitted on. Everything counted covers all of them.
-FITTED_DOCUMENTS = 1500
+STYLE_COLUMNS = [f"style_{k}" for k in range(STYLES)]
+#: Passes over all training documents that fit the styles.
+TURNS = 25
+BAGS = ("document_ends", "words", "counts", "word_ends", "subwords")
 CONTEXT, SCORED, BATCH = 16, 32, 512
 #: Larger blocks than elsewhere, as work on distinct words weighs most here.
 BLOCK_BYTES = 5 << 20
@@ -200,24 +202,64 @@ def train(gate: Gate, text: Text, vectors: np.ndarray, bags: np.ndarray, chosen:
     return counts.reshape(-1, STYLES)
 
 
-def fit_styles(texts: list[str], tokenizer: str) -> np.ndarray:
-    """Log-probabilities of all subwords in each style, from a mixture fitted to documents."""
-    encoding, draw = encoder(tokenizer), np.random.default_rng(3)
-    spaced = [" " + b" ".join(lower_words(t)).decode() for t in texts] or [" "]
-    counts = [np.unique(encoding.encode_to_numpy(t, disallowed_special=()), return_counts=True) for t in spaced]
-    total = np.full(encoding.n_vocab, 0.5)
-    for ids, n in counts:
-        np.add.at(total, ids, n)
-    share = total / total.sum()
-    belongs = np.eye(STYLES)[draw.integers(STYLES, size=len(counts))]
-    for turn in range(25):
-        styles = np.tile(share * 200, (STYLES, 1))
-        for (ids, n), weights in zip(counts, belongs):
-            styles[:, ids] += weights[:, None] * n
-        styles = np.log(styles / styles.sum(axis=1, keepdims=True))
-        fit = np.array([(styles[:, ids] * n).sum(axis=1) for ids, n in counts])
-        belongs = softmax(fit * min(1.0, 0.02 * 1.3**turn))
-    return styles.T.astype(np.float32)
+def bag_words(tokenizer: str) -> Callable[[pa.Table], pa.Table]:
+    """A block in packed form: each document's distinct words with their counts, and each word's subwords."""
+
+    def work(table: pa.Table) -> pa.Table:
+        text = Text.of(table)
+        ids, starts = text.subwords(tokenizer)
+        doc = np.repeat(np.arange(len(text.ends)), np.diff(text.ends, prepend=0))
+        pairs, counts = np.unique(doc * len(text.keys) + text.at, return_counts=True)
+        ends = np.searchsorted(pairs, np.arange(len(text.ends) + 1) * len(text.keys))
+        columns = dict(zip(BAGS, (ends, pairs % len(text.keys), counts, np.append(starts, len(ids)), ids)))
+        return pa.table({"block": table.column("block")[:1]} | {n: pa.array([c.astype(np.int32).tobytes()], pa.binary()) for n, c in columns.items()})
+
+    return work
+
+
+def sort_by_style(log_styles: np.ndarray | None, heat: float, vocabulary: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Subword counts of each style over the blocks of a task, every document shared out by how well the styles fit it.
+
+    Without styles, documents are dealt at random.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((vocabulary, STYLES))
+        for batch in batches:
+            for block, *packed in zip(*(c.to_pylist() for c in batch.columns)):
+                ends, words, counts, starts, ids = (np.frombuffer(p, np.int32) for p in packed)
+                if log_styles is None:
+                    belongs = np.eye(STYLES)[np.random.default_rng([3, block]).integers(STYLES, size=len(ends) - 1)]
+                else:
+                    fit = np.add.reduceat(log_styles[ids], starts[:-1])[words] * counts[:, None].astype(np.float32)
+                    belongs = softmax(np.add.reduceat(fit, ends[:-1]).astype(np.float64) * heat)
+                for style, share in enumerate(belongs.T):
+                    by_word = np.bincount(words, np.repeat(share, np.diff(ends)) * counts, minlength=len(starts) - 1)
+                    total[:, style] += np.bincount(ids, np.repeat(by_word, np.diff(starts)), minlength=vocabulary)
+        places = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), *map(pa.array, total[places].T)], ["place", *STYLE_COLUMNS])
+
+    return work
+
+
+def fit_styles(blocks: DataFrame, tokenizer: str) -> np.ndarray:
+    """Log-probabilities of all subwords in each style, from a mixture fitted to all documents of ``blocks``.
+
+    Each turn passes over all blocks; what reaches the driver is a table of
+    subwords by styles, whatever the size of the corpus.
+    """
+    vocabulary = encoder(tokenizer).n_vocab
+    bags = stored(blocks.groupBy("block").applyInArrow(bag_words(tokenizer), "block int, " + ", ".join(f"{n} binary" for n in BAGS)), "bags")
+    log_styles = None
+    for turn in range(TURNS):
+        rows = bags.mapInArrow(sort_by_style(log_styles, min(1.0, 0.02 * 1.3**turn), vocabulary), "place int, " + ", ".join(f"{n} double" for n in STYLE_COLUMNS))
+        sums = rows.groupBy("place").agg(*(F.sum(n).alias(n) for n in STYLE_COLUMNS)).toPandas()
+        counts = np.zeros((vocabulary, STYLES))
+        counts[sums.place.to_numpy(np.int64)] = sums[STYLE_COLUMNS].to_numpy(np.float64)
+        share = counts.sum(axis=1, keepdims=True) + 0.5
+        counts += 200 * share / share.sum()
+        log_styles = np.log(counts / counts.sum(axis=0)).astype(np.float32)
+    return log_styles
 
 
 def learn(tokenizer: str, log_styles: np.ndarray, start: np.ndarray, bits: int) -> Callable[[pa.Table], pa.Table]:
@@ -331,9 +373,7 @@ def score_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     the model. A null text is empty: its end alone is scored.
     """
     blocks, bits = in_blocks(docs, BLOCK_BYTES)
-    some = blocks.filter(~held_out(F.col("doc_id"))).select("text", F.xxhash64("doc_id", "text").alias("order"))
-    fitted = [r.text for r in some.orderBy("order").limit(FITTED_DOCUMENTS).collect()]
-    log_styles = fit_styles(fitted, tokenizer)
+    log_styles = fit_styles(blocks.filter(~held_out(F.col("doc_id"))), tokenizer)
 
     sent = stored(blocks.groupBy("block").applyInArrow(learn(tokenizer, log_styles, Gate().weights, bits), SENT), "counts")
     weights, spelling = gathered(sent, len(log_styles))

@@ -169,6 +169,15 @@ def test_language_model_counts_and_probabilities(docs, empty):
     assert language_model.score_documents(empty, tokenizer("byte_bpe_50k.json")).count() == 0
 
 
+def test_a_language_of_one_document_in_thousands_has_a_style(spark):
+    path, draw = tokenizer("byte_bpe_50k.json"), random.Random(6)
+    common, rare = "the house was near a green river and old trees".split(), "ich und die katze sitzen nicht auf dem dach".split()
+    rows = [(k, " ".join(rare * 20 if k == 5 else draw.choices(common, k=12)), k % 4) for k in range(4000)]
+    styles = language_model.fit_styles(spark.createDataFrame(rows, "doc_id long, text string, block int"), path)
+    ids = Tokenizer.from_file(path).encode(" " + " ".join(rare), add_special_tokens=False).ids
+    assert np.exp(styles[list(set(ids))]).sum(axis=0).max() > 0.5
+
+
 def test_neighbours_find_nine_in_ten(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(600, 12))
