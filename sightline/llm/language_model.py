@@ -1,4 +1,4 @@
-"""Scoring texts with a causal self-attention model over subword ids.
+"""Scoring texts with word counts by style, weighed by causal attention over the words before.
 
 A text is its words and an end. The model mixes a few word distributions
 (styles: in a mixed corpus, mostly languages), and attention over the words
