@@ -8,13 +8,21 @@ environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm import bpe, language_model, neighbours, ngram_join, packing, passages, quality, token_counts, token_files
+from sightline.llm import (
+    bpe, language_model, manifest, neighbours, ngram_join, packing, passages, quality, sharding, token_counts, token_files, whitening,
+)
 from sightline.session import new_folder
 
+WHITENED = (
+    "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double, "
+    "exact_deviation decimal(38,0)"
+)
+
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -81,3 +89,47 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of all documents under word frequencies and under the attention model."""
     return language_model.score_documents(read_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 components of most variance, one row a component.
+
+    ``deviation`` is null where it does not fit a long (with 64 dimensions, from a
+    few million vectors on); ``exact_deviation`` always holds it.
+    """
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    model = whitening.fit(vectors, components=32)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    error = whitening.identity_error(vectors, model)
+    share = F.array(*map(F.lit, model.explained.tolist()))
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("k", "entry"))
+    return rows.select(
+        "vec_id", (F.col("k") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("entry").alias("whitened"), F.element_at(share, F.col("k") + 1).alias("explained"), F.lit(error).alias("identity_error"),
+        F.col("deviation").alias("exact_deviation"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents, and a test of them: where five divides the checksum
+    of the id, the proof is checked against a row whose text was lower-cased."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaves = docs.select(
+        "doc_id", "source", manifest.row_digest(*others, F.col("text")).alias("leaf"),
+        F.when(chosen, manifest.row_digest(*others, lowered)).alias("tampered"),
+    )
+    rows = manifest.prove(leaves).select(
+        "doc_id", "leaf", "subroot", "root", manifest.siblings_digest(F.col("proof")).alias("proof_sha256"),
+        manifest.fold(F.coalesce("tampered", "leaf"), F.col("proof")).alias("folded_root"),
+    )
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes, equal texts together."""
+    placed = sharding.place_documents(read_documents(spark, folder), shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

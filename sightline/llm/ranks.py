@@ -1,0 +1,25 @@
+"""Gapless positions within keys, also where one key holds a large part of all rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from sightline.session import stored
+
+
+def numbered(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """``rows`` with ``place``, the position from 0 within the keys, and ``members``, the rows of the keys.
+
+    The rows are sorted over all partitions by keys and order and written, so a
+    frequent key is spread over many tasks. Its positions come from the row
+    numbers in each part and the sizes of the parts before. Keys must not be
+    null. Rows equal in keys and order may come in any order.
+    """
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    kept = stored(ordered.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("line")), "ordered")
+    parts = kept.groupBy(*keys, "part").agg(F.min("line").alias("first"), F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(*keys)
+    before = F.sum("n").over(whole.orderBy("part")) - F.col("n")
+    parts = parts.select(*keys, "part", (before - F.col("first")).alias("shift"), F.sum("n").over(whole).alias("members"))
+    return kept.join(parts, [*keys, "part"]).select(*rows.columns, (F.col("line") + F.col("shift")).alias("place"), "members")
