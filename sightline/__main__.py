@@ -1,10 +1,13 @@
 """Command line: run one job over a data folder and write its result.
 
     python -m sightline <job> <data folder> <output folder> [--format csv|parquet]
-    python -m sightline report-batch <data folder> <output folder> [--as-of YYYY-MM-DD]
+    python -m sightline report-batch <data folder> <output folder> [--as-of YYYY-MM-DD] [--export <CSV file or folder>]
+    python -m sightline ingest <CSV file or folder> <new Parquet folder> [--encoding utf-8] [--null-value NA]
     python -m sightline list
 
 The output folder of a single job must be new; nothing that exists is replaced.
+``report-batch`` takes the occurrences from ``--export`` if given, and the other
+tables from the data folder.
 """
 
 from __future__ import annotations
@@ -15,8 +18,9 @@ import sys
 from datetime import date
 
 from sightline.plans import jobs
-from sightline.plans.batch import report_batch_run
+from sightline.plans.batch import export_to_reports, report_batch_run
 from sightline.session import build_session
+from sightline.sources.csv_ingest import ingest_occurrence_csv
 from sightline.sources.sinks import write_csv_report
 
 
@@ -35,6 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("out", nargs="?")
     parser.add_argument("--format", choices=["csv", "parquet"], default="csv")
     parser.add_argument("--as-of", default=date.today().isoformat(), help="reporting day; today if not given")
+    parser.add_argument("--export", help="delivered CSV export to take the occurrences from")
+    parser.add_argument("--encoding", default="utf-8")
+    parser.add_argument("--null-value", action="append", help="text that stands for a missing value; NA if not given")
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
     if args.job == "list":
@@ -43,6 +50,14 @@ def main(argv: list[str] | None = None) -> int:
     if not args.data or not args.out:
         parser.error("data and out folders are required")
     spark = build_session(args.master)
+    nulls = args.null_value or ["NA"]
+    if args.job == "ingest":
+        print(ingest_occurrence_csv(spark, args.data, args.out, args.encoding, nulls).count(), "records")
+        return 0
+    if args.job == "report-batch" and args.export:
+        taxa = export_to_reports(spark, args.export, args.data, args.out, args.as_of, args.encoding, nulls)
+        taxa.groupBy("report").sum("rows").show(truncate=False)
+        return 0
     if args.job == "report-batch":
         report_batch_run(spark, args.data, args.out, args.as_of).show(truncate=False)
         return 0

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.plans import approx, effort, matching, models, profiles, records, reports, spatial, taxa, traits
+from sightline.plans import approx, batch, effort, matching, models, profiles, records, reports, spatial, taxa, traits
 from sightline.session import new_folder, use_utc
 from sightline.sources.tables import Tables, read_table
 
@@ -17,9 +17,6 @@ from sightline.sources.tables import Tables, read_table
 # checks are computed as of this day unless a caller passes another.
 DEFAULT_AS_OF = "2026-07-01"
 
-# Columns the survey map fills with empty text when a delivery lacks them.
-MAP_OPTIONAL = [c for c in reports.MAP_COLUMNS if c != "eventDate"]
-
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
     use_utc(spark)
@@ -71,11 +68,11 @@ def nest_sheet_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_survey_map(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.recent_survey_map(_delivered(spark, folder, *MAP_OPTIONAL), as_of)
+    return reports.recent_survey_map(_delivered(spark, folder, *reports.MAP_OPTIONAL), as_of)
 
 
 def survey_map_preview(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.survey_map_preview(_delivered(spark, folder, *MAP_OPTIONAL), as_of)
+    return reports.survey_map_preview(_delivered(spark, folder, *reports.MAP_OPTIONAL), as_of)
 
 
 def sighting_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +80,11 @@ def sighting_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sighting_timeline(_delivered(spark, folder, "establishmentMeans"), t.introduced_taxa)
 
 
+def ordered_csv_extracts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Writes the survey map and the timeline as ordered CSV files under ``out`` (by default a new shared folder)."""
+    return batch.ordered_extracts(spark, folder, out or new_folder(spark, "extracts"), as_of)
+
+
 def timeline_filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return reports.timeline_filter_funnel(_delivered(spark, folder, "establishmentMeans"), t.introduced_taxa)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sightline.functions.dates import utc_time
 from sightline.functions.geo import valid_point
 from sightline.functions.labels import is_generalised
+from sightline.session import new_folder
 
 LABELS = {"verified": 1.0, "unconfirmed": 0.0}
 CATEGORICAL = ["dataResourceName", "basisOfRecord", "class", "order", "taxonRank", "establishmentMeans", "recordedBy"]
@@ -63,11 +64,17 @@ def _p1(scored: DataFrame) -> DataFrame:
 def fit_verification_model(occ: DataFrame):
     """Fit on labelled records outside the hold-out (record_id % 5 != 0).
 
-    Returns the fitted pipeline and the feature table.
+    Returns the fitted pipeline and the feature table. The pipeline is stored
+    and loaded again: a freshly fitted one keeps its training summary, which
+    holds the whole session and would be sent along to every task.
     """
+    from pyspark.ml import PipelineModel
+
     feats = verification_features(occ)
     train = feats.filter(F.col("label").isNotNull() & (F.col("record_id") % HOLDOUT_MODULUS != 0))
-    return _pipeline().fit(train), feats
+    path = new_folder(occ.sparkSession, "verification-model")
+    _pipeline().fit(train).write().save(path)
+    return PipelineModel.load(path), feats
 
 
 def verification_holdout_report(occ: DataFrame) -> DataFrame:

@@ -590,6 +590,8 @@ MAP_COLUMNS = [
 MAP_ORDER = ["eventDate", "scientificName", "decimalLatitude", "decimalLongitude"] + [
     c for c in MAP_COLUMNS if c not in ("eventDate", "scientificName", "decimalLatitude", "decimalLongitude")
 ]
+#: Columns the map fills with empty text when a delivery lacks them.
+MAP_OPTIONAL = [c for c in MAP_COLUMNS if c != "eventDate"]
 _DOUBLE_MAP_COLUMNS = ("year", "month", "day", "decimalLatitude", "decimalLongitude")
 
 

@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sightline.schema import TABLE_SCHEMAS
@@ -31,6 +32,15 @@ def read_table(spark: SparkSession, folder: str, name: str, optional: Iterable[s
     return reader.parquet(table_path(folder, name))
 
 
+def with_declared_columns(frame: DataFrame, name: str, optional: Iterable[str] = ()) -> DataFrame:
+    """``frame`` with every declared column of table ``name``, nulls where it lacks one.
+
+    Columns named in ``optional`` stay absent if they are.
+    """
+    absent = [f for f in TABLE_SCHEMAS[name] if f.name not in frame.columns and f.name not in optional]
+    return frame.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in absent])
+
+
 class Tables:
     """Lazy accessors for the tables of one data folder."""
 
