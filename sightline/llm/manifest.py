@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.ranks import numbered
+from sightline.operators.positions import numbered
 from sightline.session import stored
 
 RUN = 16

@@ -16,7 +16,7 @@ from bisect import bisect_left, insort
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.ranks import numbered
+from sightline.operators.positions import numbered
 from sightline.session import stored
 
 HEADER_BYTES = 8
