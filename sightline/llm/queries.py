@@ -57,7 +57,7 @@ def token_file_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents to token files and returns what the files hold of each document."""
     path = new_folder(spark, "tokens")
     token_files.write_token_files(read_documents(spark, folder), tokenizer_file("word_bpe_49k.json"), path)
-    return token_files.read_token_files(spark, path).drop("ids")
+    return token_files.read_token_files(spark, path, ids=False)
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,37 +24,65 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sightline.llm.words import MIX, STEP, mixed
+from sightline.session import stored
 
 SHARD_BYTES = 64 << 20
-REMEMBERED = 700_000
+#: Words a worker remembers, by their size in memory, and what one takes besides its bytes.
+REMEMBERED_BYTES = 64 << 20
+ENTRY_BYTES = 160
+#: Tokens handed on at once when shards are read.
+BATCH_TOKENS = 1 << 20
+SHARD_LIST = "_shards"
 TRAILER = ["first_doc", "n_docs", "n_tokens", "index_start", "n_levels", "width", "version"]
 NO_ID = -(1 << 63)
 
 
 class WordEncoder(dict):
-    """Encodes texts word by word with a tokenizer that drops white space; remembers words."""
+    """Encodes texts word by word with a tokenizer that drops white space and case; remembers words.
+
+    New words are encoded many at a time, with a special token between them
+    that shows where each one's ids end.
+    """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        special = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
+        self.special = [text.encode() for text in special]
+        self.mark, self.mark_id = max(special.items(), key=lambda item: item[1])
+        self.held = 0
+
+    def remember(self, words: list[bytes], ids: list[bytes]) -> None:
+        self.update(zip(words, ids))
+        self.held += sum(map(len, words)) + sum(map(len, ids)) + ENTRY_BYTES * len(words)
 
     def learn(self, texts: list[list[bytes]]) -> None:
-        if len(self) >= REMEMBERED:
+        if self.held >= REMEMBERED_BYTES:
             self.clear()
+            self.held = 0
         new = list(set().union(*texts) - self.keys())
+        whole = b" ".join(new)
+        odd = [word for word in new if any(s in word for s in self.special)] if any(s in whole for s in self.special) else []
+        self.remember(odd, [np.array(self.tokenizer.encode(w.decode(), add_special_tokens=False).ids, self.kind).tobytes() for w in odd])
+        new = [word for word in new if word not in self] if odd else new
         for k in range(0, len(new), 10_000):
             some = new[k : k + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.update(zip(some, (np.array(e.ids, self.kind).tobytes() for e in found)))
+            joined = [self.mark.join(w.decode() for w in some[j : j + 500]) + self.mark for j in range(0, len(some), 500)]
+            found = [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+            ids = np.concatenate(found)
+            ends = np.flatnonzero(ids == self.mark_id)
+            packed, width = ids.tobytes(), self.kind.itemsize
+            bounds = (ends * width).tolist()
+            self.remember(some, [packed[a:b] for a, b in zip([0, *(b + width for b in bounds[:-1])], bounds)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [text.encode().split() for text in texts]
+        words = [text.encode().lower().split() for text in texts]
         self.learn(words)
         return [b"".join(map(self.__getitem__, w)) for w in words]
 
@@ -159,7 +187,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
 
     Rows with the same ``doc_id`` are one document, their texts in order, each
     with its end id; a null id is kept and comes first. A null text is the end
-    id alone. An empty table writes no shards.
+    id alone. An empty table writes no shards. A table beside the shards lists them.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -193,57 +221,73 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     ordered = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     stretches = ordered.mapInArrow(run, "bytes binary").select(F.col("bytes").cast("string"))
     stretches.write.option("lineSep", "\0").option("compression", "none").text(path)
+    write_shard_list(spark, path)
+
+
+def shard_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(paths).filter("length > 0")
+    return files.withColumn("file", F.element_at(F.split("path", "/"), -1))
 
 
-def shard_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).filter("length > 0")
+def write_shard_list(spark: SparkSession, path: str) -> None:
+    """One row a shard: file, first document, tokens, its number by first document, and all tokens before it."""
+    trailer = F.expr(f"substring(content, -{8 * len(TRAILER)})")
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            infos = [dict(zip(TRAILER, np.frombuffer(t.as_py(), "<i8").tolist())) for t in batch.column(1)]
+            columns = [pa.array([i[name] for i in infos], pa.int64()) for name in ("first_doc", "n_tokens")]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["file", "first_doc", "n_tokens"])
+
+    shards = shard_files(spark, path).select("file", trailer.alias("trailer")).mapInArrow(run, "file string, first_doc long, n_tokens long")
+    in_order = Window.orderBy("first_doc")
+    shards.select(
+        "*", (F.row_number().over(in_order) - 1).alias("shard"), (F.sum("n_tokens").over(in_order) - F.col("n_tokens")).alias("before"),
+    ).write.parquet(f"{path}/{SHARD_LIST}")
 
-def shard_infos(spark: SparkSession, path: str) -> list[tuple[str, dict[str, int]]]:
-    """Path and trailer of every shard in order; brings one short row a file to the driver."""
-    trailers = shard_files(spark, path).select("path", F.expr(f"substring(content, -{8 * len(TRAILER)})").alias("trailer")).collect()
-    infos = [(r.path, dict(zip(TRAILER, np.frombuffer(r.trailer, "<i8").tolist()))) for r in trailers]
-    return sorted(infos, key=lambda x: x[1]["first_doc"])
 
+def shard_list(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(f"{path}/{SHARD_LIST}")
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of the shards: ``doc_id, start, n_tokens, ids_crc32, ids``.
+
+def read_token_files(spark: SparkSession, path: str, ids: bool = True) -> DataFrame:
+    """Every document of the shards: ``doc_id, start, n_tokens, ids_crc32``, and ``ids`` unless left out.
 
     ``start`` counts the ids of all documents before it; the checksum and
     ``ids`` take the ids as little-endian 32-bit numbers.
     """
-    infos = shard_infos(spark, path)
-    totals = np.cumsum([0, *(info["n_tokens"] for _, info in infos)]).tolist()
-    starts = dict(zip((file for file, _ in infos), totals))
+    names = ["file", "doc_id", "start", "n_tokens", "ids_crc32", "ids"]
+    types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch.column(0), batch.column(1)):
                 shard = Shard(content.as_py())
-                base = starts[file.as_py()]
-                rows = []
-                for slot in np.argsort(shard.offsets):
-                    ids = shard.ids(slot).astype("<u4").tobytes()
-                    rows.append((int(shard.fingerprints[slot]), base + int(shard.offsets[slot]), int(shard.lengths[slot]), zlib.crc32(ids), ids))
-                for k in range(0, len(rows), 2000):
-                    keys, *rest = zip(*rows[k : k + 2000])
-                    doc_ids = id_of(np.array(keys, np.uint64))
-                    columns = [pa.array(doc_ids, mask=doc_ids == NO_ID), *(pa.array(c, t) for c, t in zip(rest, [pa.int64()] * 3 + [pa.binary()]))]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
-
-    return shard_files(spark, path).select("path", "content").mapInArrow(
-        run, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
+                slots = np.argsort(shard.offsets)
+                doc_ids = id_of(shard.fingerprints[slots])
+                for some in np.array_split(np.arange(len(slots)), -(-shard.info["n_tokens"] // BATCH_TOKENS)):
+                    found = [shard.ids(slot).astype("<u4").tobytes() for slot in slots[some]]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.repeat(file, len(some)), pa.array(doc_ids[some], mask=doc_ids[some] == NO_ID), pa.array(shard.offsets[slots[some]].astype(np.int64)),
+                        pa.array(shard.lengths[slots[some]].astype(np.int64)), pa.array(map(zlib.crc32, found), pa.int64()),
+                        pa.array(found if ids else [None] * len(found), pa.binary()),
+                    ], schema=pa.schema(zip(names, types)))
+
+    rows = shard_files(spark, path).select("file", "content").mapInArrow(
+        run, "file string, doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
+    found = rows.join(shard_list(spark, path).select("file", "before"), "file").withColumn("start", F.col("start") + F.col("before"))
+    return found.select(*names[1 : None if ids else -1])
 
 
 def fetch_documents(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
     """Keyed access: ``doc_id, ids`` of the documents named in ``wanted.doc_id``.
 
-    Each id goes to the one shard whose range holds it and is looked up there;
-    ids that no shard has give no row, and repeated ids give one row each.
+    Each id belongs to the one shard whose range holds it, and only shards with
+    a wanted id are opened. Eight bytes a shard reach the driver and every task.
+    Ids that no shard has give no row, and repeated ids give one row each.
     """
-    infos = shard_infos(spark, path)
-    firsts = np.array([info["first_doc"] for _, info in infos], np.int64)
-    numbers = {file: k for k, (file, _) in enumerate(infos)}
+    shards = shard_list(spark, path)
+    firsts = shards.orderBy("shard").select("first_doc").toArrow().column(0).to_numpy()
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -259,7 +303,10 @@ def fetch_documents(spark: SparkSession, path: str, wanted: DataFrame) -> DataFr
         ids = np.array([d for d, _ in out], np.int64)
         return pa.table({"doc_id": pa.array(ids, mask=ids == NO_ID), "ids": pa.array([b for _, b in out], pa.binary())})
 
-    keys = wanted.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")).mapInArrow(route, "shard int, doc_id long")
-    number = F.udf(numbers.__getitem__, "int")
-    files = shard_files(spark, path).select(number("path").alias("shard"), "content")
+    keys = stored(wanted.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")).mapInArrow(route, "shard int, doc_id long"), "wanted")
+    needed = shards.join(keys.select("shard").distinct(), "shard").select("file", "shard")
+    names = [row.file for row in needed.select("file").collect()]
+    if not names:
+        return spark.createDataFrame([], "doc_id long, ids binary")
+    files = shard_files(spark, [f"{path}/{name}" for name in names]).join(F.broadcast(needed), "file").select("shard", "content")
     return keys.groupBy("shard").cogroup(files.groupBy("shard")).applyInArrow(look_up, "doc_id long, ids binary")

@@ -109,10 +109,22 @@ def test_token_files_round_trip_and_keyed_access(spark, docs, empty, tmp_path):
     wanted = spark.createDataFrame([(3,), (40,), (999,), (-5,)], "doc_id long")
     found = {r.doc_id: r.ids for r in token_files.fetch_documents(spark, f"{tmp_path}/shards", wanted).collect()}
     assert found == {3: rows[3].ids, 40: rows[40].ids}
+    outside = spark.createDataFrame([(None,), (-99,)], "doc_id long")
+    assert [(r.doc_id, r.ids) for r in token_files.fetch_documents(spark, f"{tmp_path}/shards", outside).collect()] == [(None, rows[None].ids)]
     token_files.write_token_files(empty, path, f"{tmp_path}/none")
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_word_encoder_equals_the_library_on_odd_words():
+    path, draw = tokenizer("word_bpe_49k.json"), random.Random(3)
+    library, encoder = Tokenizer.from_file(path), token_files.word_encoder(path)
+    characters = "aAbÉİßſΣς'’,.-_|<>&#0 1\t\u00a0\u3000中😀\u0301\u200b"
+    texts = ["".join(draw.choice(characters) for _ in range(draw.randint(0, 40))) for _ in range(3000)]
+    texts += ["a<|endoftext|>b x", "<|startoftext|>", "<|endoftext|", "|>x"]
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(texts)] == expected
+
+
 def test_transducer_counts_like_the_library_at_any_chunk_size(docs, empty, monkeypatch):
     path = tokenizer("piece_bpe_32k.model")
     model, counter = sentencepiece.SentencePieceProcessor(model_file=path), token_counts.counter(path)
@@ -124,7 +136,16 @@ def test_transducer_counts_like_the_library_at_any_chunk_size(docs, empty, monke
     assert token_counts.count_tokens(empty, path).count() == 0
 
 
-def test_repeated_passages_match_brute_force(docs, empty):
+def test_triggers_do_not_depend_on_chunks(monkeypatch):
+    data = np.frombuffer((TEXTS[0] * 3).encode(), np.uint8)
+    whole = passages.in_chunks(passages.triggers, data, 50)
+    monkeypatch.setattr(passages, "CHUNK", 70)
+    assert (passages.in_chunks(passages.triggers, data, 50) == whole).all() and len(whole) == len(data) - 49
+
+
+@pytest.mark.parametrize("gathered", [64, 1])
+def test_repeated_passages_match_brute_force(docs, empty, gathered):
+    """Also where triggers with differing phrases are compared window by window."""
     seen, expected = set(), {}
     for doc_id, text in TEXTS.items():
         data = (text or "").encode()
@@ -135,7 +156,7 @@ def test_repeated_passages_match_brute_force(docs, empty):
                 gone[k : k + 50] = True
         seen.update(windows)
         expected[doc_id] = np.frombuffer(data, np.uint8)[~gone].tobytes()
-    assert {r.doc_id: r.kept for r in passages.remove_repeated_passages(docs, 50).collect()} == expected
+    assert {r.doc_id: r.kept for r in passages.remove_repeated_passages(docs, 50, gathered).collect()} == expected
     assert passages.remove_repeated_passages(empty, 50).count() == 0
 
 
