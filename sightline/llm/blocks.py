@@ -33,7 +33,7 @@ TOTALS = "block int, slot int, totals binary"
 SUMMED = TOTALS + ", occurrences array<long>, distinct array<long>"
 
 
-def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES, slot_bytes: int = SLOT_BYTES) -> tuple[DataFrame, int]:
     """``doc_id, text`` of all documents with a ``block`` each, and the number of slot bits.
 
     Documents are dealt by a hash of id and text; a null text becomes ''. The
@@ -41,7 +41,7 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFram
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(LEAST_BLOCKS, -(-size // block_bytes))
-    bits = max(4, (size // SLOT_BYTES).bit_length())
+    bits = max(4, (size // slot_bytes).bit_length())
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(
         F.pmod(F.xxhash64("doc_id", text), F.lit(blocks)).cast("int").alias("block"),

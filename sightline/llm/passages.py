@@ -38,6 +38,9 @@ STATES = "block int, slot int, kind int, totals binary"
 KEPT = "doc_id long, n_bytes long, spans array<struct<start:long,length:long>>, kept binary"
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+#: Text of a block, and text whose triggers meet in one slot. A block sends up to one row to every slot.
+BLOCK_BYTES = 6 << 20
+SLOT_BYTES = 8 << 20
 #: Windows hashed at once, so that long texts take little memory besides themselves.
 CHUNK = 1 << 20
 #: A trigger whose phrases differ in more blocks than this is compared window by window.
@@ -78,8 +81,8 @@ def in_chunks(hashes: Callable[[np.ndarray, int], np.ndarray], data: np.ndarray,
 
 
 def triggers(data: np.ndarray, length: int) -> np.ndarray:
-    """The trigger of every window of ``length`` bytes: the lowest rolling hash of the strings two thirds as long in it."""
-    width = 2 * length // 3
+    """The trigger of every window of ``length`` bytes: the lowest rolling hash of the strings half as long in it."""
+    width = length // 2
     lowest = rolling_hash(data, width)
     covered, wanted = 1, length - width + 1
     while covered < wanted:
@@ -98,6 +101,16 @@ def unpack_ids(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint32).reshape(2, -1).T).view(np.int64).ravel()
 
 
+def pack_prints(prints: np.ndarray) -> bytes:
+    """Fingerprints of 48 bits."""
+    return prints.view(np.uint16).reshape(-1, 4)[:, :3].tobytes()
+
+
+def unpack_prints(packed: bytes) -> np.ndarray:
+    parts = np.frombuffer(packed, np.uint16).reshape(-1, 3)
+    return np.ascontiguousarray(np.pad(parts, ((0, 0), (0, 1)))).view(np.uint64).ravel()
+
+
 def by_slot(keys: np.ndarray, bits: int) -> list[tuple[int, slice]]:
     """The slots of ascending keys, and which of the keys go to each."""
     slots = (keys >> np.uint64(64 - bits)).astype(np.int64)
@@ -116,7 +129,7 @@ class Block:
         for doc_id, text in self.docs:
             found = in_chunks(triggers, np.frombuffer(text, np.uint8), length) if doc_id is not None else np.zeros(0, np.uint64)
             starts, ends = runs(found)
-            phrases = (xxh3_64_intdigest(text[a : b + length - 1]) | 1 for a, b in zip(starts.tolist(), ends.tolist()))
+            phrases = (xxh3_64_intdigest(text[a : b + length - 1]) >> 16 | 1 for a, b in zip(starts.tolist(), ends.tolist()))
             self.parses.append((starts, ends, mixed(found[starts]), np.fromiter(phrases, np.uint64, len(starts))))
         nothing = [np.zeros(0, np.uint64)]
         keys, prints = (np.concatenate([p[k] for p in self.parses] or nothing) for k in (2, 3))
@@ -164,7 +177,7 @@ def send_triggers(length: int, bits: int) -> Callable[[pa.Table], pa.Table]:
     def work(table: pa.Table) -> pa.Table:
         block = Block(table, length)
         rows = [
-            (slot, block.number, (block.keys[some] >> np.uint64(32 - bits)).astype(np.uint32).tobytes(), block.prints[some].tobytes(), pack_ids(block.first[some]))
+            (slot, block.number, (block.keys[some] >> np.uint64(32 - bits)).astype(np.uint32).tobytes(), pack_prints(block.prints[some]), pack_ids(block.first[some]))
             for slot, some in by_slot(block.keys, bits)
         ]
         columns = list(zip(*rows)) or [[]] * 5
@@ -192,10 +205,10 @@ def settle_slot(gathered: int) -> Callable[[pa.Table], pa.Table]:
     """One byte for every trigger sent, in the order sent."""
 
     def work(table: pa.Table) -> pa.Table:
-        column = lambda name, kind: [np.frombuffer(b, kind) for b in table.column(name).to_pylist()]
-        keys = column("keys", np.uint32)
+        keys = [np.frombuffer(b, np.uint32) for b in table.column("keys").to_pylist()]
+        prints = np.concatenate([unpack_prints(b) for b in table.column("prints").to_pylist()])
         holders = np.concatenate([unpack_ids(b) for b in table.column("holders").to_pylist()])
-        states = settle(np.concatenate(keys), np.concatenate(column("prints", np.uint64)), holders, gathered)
+        states = settle(np.concatenate(keys), prints, holders, gathered)
         parts = np.split(states, np.cumsum([len(k) for k in keys])[:-1])
         return pa.table({
             "block": table.column("block"), "slot": table.column("slot"), "kind": pa.array(np.zeros(len(keys)), pa.int32()),
@@ -372,7 +385,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, gathered: int =
     a reason to cut others. ``gathered`` is the number of blocks up to which
     differing phrases of one trigger are compared in one task.
     """
-    blocks, bits = in_blocks(docs)
+    blocks, bits = in_blocks(docs, BLOCK_BYTES, SLOT_BYTES)
     triggers_sent = blocks.groupBy("block").applyInArrow(send_triggers(length, bits), TRIGGERS)
     states = triggers_sent.groupBy("slot").applyInArrow(settle_slot(gathered), STATES)
     phrases = with_totals(blocks, states, send_phrases(length, bits), PHRASES)

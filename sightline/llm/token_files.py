@@ -18,9 +18,11 @@ lost or repeated tasks out of them.
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,10 @@ SHARD_BYTES = 64 << 20
 #: Words a worker remembers, by their size in memory, and what one takes besides its bytes.
 REMEMBERED_BYTES = 64 << 20
 ENTRY_BYTES = 160
+#: Characters of text whose words are held at once.
+TEXT_AT_ONCE = 1 << 20
+#: ASCII punctuation and symbols but for the apostrophe, which can be part of a word's tokens.
+MARKS = string.punctuation.replace("'", "").encode()
 #: Tokens handed on at once when shards are read.
 BATCH_TOKENS = 1 << 20
 SHARD_LIST = "_shards"
@@ -70,21 +76,28 @@ class WordEncoder(dict):
         whole = b" ".join(new)
         odd = [word for word in new if any(s in word for s in self.special)] if any(s in whole for s in self.special) else []
         self.remember(odd, [np.array(self.tokenizer.encode(w.decode(), add_special_tokens=False).ids, self.kind).tobytes() for w in odd])
-        new = [word for word in new if word not in self] if odd else new
-        for k in range(0, len(new), 10_000):
-            some = new[k : k + 10_000]
+        # Marks at the end of a word are tokens of their own, so a word met before needs no encoding for new marks.
+        stems = {word: word.rstrip(MARKS) for word in new if word not in self}
+        whole = {word: stem if stem[-1:].isalnum() else word for word, stem in stems.items()}
+        self.encode_words(list((set(whole.values()) | {word[len(stem) :] for word, stem in whole.items()}) - self.keys() - {b""}))
+        marked = [word for word, stem in whole.items() if stem != word]
+        self.remember(marked, [self[whole[word]] + self[word[len(whole[word]) :]] for word in marked])
+
+    def encode_words(self, words: list[bytes]) -> None:
+        for k in range(0, len(words), 10_000):
+            some = words[k : k + 10_000]
             joined = [self.mark.join(w.decode() for w in some[j : j + 500]) + self.mark for j in range(0, len(some), 500)]
-            found = [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
-            ids = np.concatenate(found)
-            ends = np.flatnonzero(ids == self.mark_id)
+            ids = np.concatenate([np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
             packed, width = ids.tobytes(), self.kind.itemsize
-            bounds = (ends * width).tolist()
+            bounds = (np.flatnonzero(ids == self.mark_id) * width).tolist()
             self.remember(some, [packed[a:b] for a, b in zip([0, *(b + width for b in bounds[:-1])], bounds)])
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [text.encode().lower().split() for text in texts]
-        self.learn(words)
-        return [b"".join(map(self.__getitem__, w)) for w in words]
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        groups = np.cumsum([len(text) for text in texts]) // TEXT_AT_ONCE
+        for _, some in groupby(zip(groups.tolist(), texts), key=lambda item: item[0]):
+            words = [text.encode().lower().split() for _, text in some]
+            self.learn(words)
+            yield from (b"".join(map(self.__getitem__, w)) for w in words)
 
 
 @lru_cache(maxsize=2)

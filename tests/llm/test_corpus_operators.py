@@ -120,7 +120,7 @@ def test_word_encoder_equals_the_library_on_odd_words():
     library, encoder = Tokenizer.from_file(path), token_files.word_encoder(path)
     characters = "aAbÉİßſΣς'’,.-_|<>&#0 1\t\u00a0\u3000中😀\u0301\u200b"
     texts = ["".join(draw.choice(characters) for _ in range(draw.randint(0, 40))) for _ in range(3000)]
-    texts += ["a<|endoftext|>b x", "<|startoftext|>", "<|endoftext|", "|>x"]
+    texts += ["a<|endoftext|>b x", "<|startoftext|>", "<|endoftext|", "|>x", "don't.", "x'.", "a.'s,", "é,,", "9%", "--", "a--", "ſ."]
     expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(texts)] == expected
 
