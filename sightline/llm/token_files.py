@@ -49,10 +49,9 @@ NO_ID = -(1 << 63)
 
 
 class WordEncoder(dict):
-    """Encodes texts word by word with a tokenizer that drops white space and case; remembers words.
+    """Encodes texts word by word with a tokenizer that drops white space and case and marks the ends of words.
 
-    New words are encoded many at a time, with a special token between them
-    that shows where each one's ids end.
+    Words are remembered. New ones are encoded many at a time.
     """
 
     def __init__(self, path: str):
@@ -61,7 +60,10 @@ class WordEncoder(dict):
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         special = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
         self.special = [text.encode() for text in special]
-        self.mark, self.mark_id = max(special.items(), key=lambda item: item[1])
+        self.mark, mark_id = max(special.items(), key=lambda item: item[1])
+        self.marking, self.closing = np.zeros((2, self.tokenizer.get_vocab_size()), bool)
+        self.marking[mark_id] = True
+        self.closing[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.held = 0
 
     def remember(self, words: list[bytes], ids: list[bytes]) -> None:
@@ -84,13 +86,22 @@ class WordEncoder(dict):
         self.remember(marked, [self[whole[word]] + self[word[len(whole[word]) :]] for word in marked])
 
     def encode_words(self, words: list[bytes]) -> None:
-        for k in range(0, len(words), 10_000):
-            some = words[k : k + 10_000]
-            joined = [self.mark.join(w.decode() for w in some[j : j + 500]) + self.mark for j in range(0, len(some), 500)]
+        texts = [word.decode() for word in words]
+        # A word of Latin letters is a single piece, whose last token says that it is the last.
+        plain = [text.lower().isalpha() and max(text) < "\u0250" for text in texts]
+        self.encode_joined([text for text, p in zip(texts, plain) if p], " ", self.closing, 0)
+        self.encode_joined([text for text, p in zip(texts, plain) if not p], self.mark, self.marking, 1)
+
+    def encode_joined(self, texts: list[str], mark: str, ends_at: np.ndarray, dropped: int) -> None:
+        """Encode texts with ``mark`` between them; ``ends_at`` tells the tokens that end a text, of which ``dropped`` are left out."""
+        for k in range(0, len(texts), 10_000):
+            some = texts[k : k + 10_000]
+            joined = [mark.join(some[j : j + 500]) + mark for j in range(0, len(some), 500)]
             ids = np.concatenate([np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
             packed, width = ids.tobytes(), self.kind.itemsize
-            bounds = (np.flatnonzero(ids == self.mark_id) * width).tolist()
-            self.remember(some, [packed[a:b] for a, b in zip([0, *(b + width for b in bounds[:-1])], bounds)])
+            ends = ((np.flatnonzero(ends_at[ids]) + 1) * width).tolist()
+            assert len(ends) == len(some), "every word must end in one token that says so"
+            self.remember([text.encode() for text in some], [packed[a : b - dropped * width] for a, b in zip([0, *ends], ends)])
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         groups = np.cumsum([len(text) for text in texts]) // TEXT_AT_ONCE
