@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.plans import approx, batch, effort, matching, models, profiles, records, reports, spatial, taxa, traits
+from sightline.plans import approx, areas, batch, effort, matching, models, profiles, records, reports, spatial, taxa, traits
 from sightline.session import new_folder, use_utc
 from sightline.sources.tables import Tables, read_table
 
@@ -287,6 +287,21 @@ def boundary_species_summary(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.boundary_species_summary(t.occurrences, t.boundaries, t.conservation_status)
 
 
+def survey_gap_cells(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return areas.survey_gap_cells(t.occurrences, t.boundaries)
+
+
+def area_inventory_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return areas.area_inventory_completeness(t.occurrences, t.boundaries)
+
+
+def threatened_records_near_areas(spark: SparkSession, folder: str, max_km: float = 1.0) -> DataFrame:
+    t = _tables(spark, folder)
+    return areas.threatened_records_near_areas(t.occurrences, t.boundaries, t.conservation_status, max_km)
+
+
 def hotspot_cell_components(spark: SparkSession, folder: str, min_rows: int = 50) -> DataFrame:
     return spatial.hotspot_cell_components(_tables(spark, folder).occurrences, min_rows)
 

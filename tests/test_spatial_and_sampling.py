@@ -32,7 +32,7 @@ def test_boundary_clip_matches_ray_casting(spark):
     pts = [(i, rnd.uniform(-0.05, 0.25), rnd.uniform(-0.05, 0.25)) for i in range(400)]
     rows = [{"record_id": i, "decimalLongitude": x, "decimalLatitude": y} for i, x, y in pts]
     rows += [{"record_id": 1000, "decimalLatitude": None, "decimalLongitude": 0.05}, {"record_id": 1001, "decimalLatitude": float("nan"), "decimalLongitude": 0.05}]
-    got = {(r[0], r[1]) for r in spatial.boundary_clip(_occ(spark, rows), b, band=0.01).collect()}
+    got = {(r[0], r[1]) for r in spatial.boundary_clip(_occ(spark, rows), b).collect()}
     exp = {(i, bid) for i, x, y in pts for bid, ring in (("sq", square), ("nt", notch)) if _inside(x, y, ring)}
     assert got == exp
 
