@@ -8,13 +8,15 @@ aggregate on (key, value), which keeps a hot key's work spread over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.dates import date_text, month_start_text, utc_time
+from sightline.functions.geo import grid_cell, valid_point
 from sightline.functions.labels import is_generalised
 from sightline.functions.names import clean_collapse
 from sightline.plans import sql_parts as S
+from sightline.session import stored
 
 
 def data_resource_summary(occ: DataFrame) -> DataFrame:
@@ -146,3 +148,34 @@ WITH f AS (
 )
 SELECT recordedBy, CAST(count(*) AS BIGINT) AS firsts FROM f WHERE recordedBy IS NOT NULL GROUP BY recordedBy
 """
+
+
+def survey_outings(occ: DataFrame, gap_minutes: int = 120) -> DataFrame:
+    """Field outings rebuilt from the times of each observer's records.
+
+    An outing goes on while each record comes at most ``gap_minutes`` (one or
+    more) after the one before. Only records with a time of day count. Per outing: first and last
+    time, records, distinct grid cells and the taxa listed.
+
+    Records are first reduced to the minutes in which an observer made any, and
+    breaks are found within a day before days are chained, so nobody's records are
+    ever sorted as a whole.
+    """
+    timed = occ.filter(F.col("recordedBy").isNotNull() & F.col("eventDate").rlike("^.{10}[T ]")).withColumn("t", utc_time("eventDate")).filter(F.col("t").isNotNull())
+    cell = F.when(valid_point(), F.struct(grid_cell("decimalLatitude").alias("lat"), grid_cell("decimalLongitude").alias("lon")))
+    keys = ["recordedBy", "day", "minute"]
+    found = stored(timed.select("recordedBy", F.to_date("t").alias("day"), F.date_trunc("minute", "t").alias("minute"), "t", cell.alias("cell"), clean_collapse("scientificName").alias("taxon"))
+                   .groupBy(*keys, "cell", "taxon").agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("first"), F.max("t").alias("last")), "outings")
+    minutes = found.groupBy(*keys).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_day, by_day = Window.partitionBy("recordedBy", "day").orderBy("minute"), Window.partitionBy("recordedBy").orderBy("day")
+    days = minutes.groupBy("recordedBy", "day").agg(F.max("last").alias("day_last")).select("recordedBy", "day", F.lag("day_last").over(by_day).alias("day_before"))
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    before = F.coalesce(F.lag("last").over(in_day), F.col("day_before"))
+    begins = minutes.join(days, ["recordedBy", "day"]).withColumn("before", before).withColumn(
+        "begin", F.when(F.col("before").isNull() | (F.col("first") > F.col("before") + gap), F.col("first")))
+    carried = begins.groupBy("recordedBy", "day").agg(F.max("begin").alias("day_begin")).select(
+        "recordedBy", "day", F.max("day_begin").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
+    started = begins.join(carried, ["recordedBy", "day"]).select(*keys, F.coalesce(F.max("begin").over(in_day), "carried").alias("started"))
+    return found.join(started, keys).groupBy("recordedBy", "started").agg(
+        F.max("last").alias("ended"), F.sum("n").alias("records"), F.size(F.collect_set("cell")).cast("bigint").alias("cells"),
+        F.array_sort(F.collect_set("taxon")).alias("taxa"))

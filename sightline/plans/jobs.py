@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.plans import approx, areas, batch, effort, matching, models, profiles, records, reports, spatial, taxa, traits
+from sightline.plans import approx, areas, batch, effort, matching, models, profiles, records, release, reports, spatial, taxa, traits
 from sightline.session import new_folder, use_utc
+from sightline.sources.stored_table import StoredTable
 from sightline.sources.tables import Tables, read_table
 
 # Reporting day of the current survey period; the map, audits and watchlist
@@ -29,6 +30,11 @@ def _delivered(spark: SparkSession, folder: str, *optional: str) -> DataFrame:
     return read_table(spark, folder, "occurrences", optional)
 
 
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_summary(_tables(spark, folder).occurrences)
 
@@ -218,6 +224,10 @@ def reporting_rate(spark: SparkSession, folder: str) -> DataFrame:
     return effort.reporting_rate(_tables(spark, folder).occurrences)
 
 
+def survey_outings(spark: SparkSession, folder: str, gap_minutes: int = 120) -> DataFrame:
+    return effort.survey_outings(_tables(spark, folder).occurrences, gap_minutes)
+
+
 def observer_first_records(spark: SparkSession, folder: str) -> DataFrame:
     return effort.observer_first_records(_tables(spark, folder).occurrences)
 
@@ -353,11 +363,27 @@ def update_feed_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def occurrence_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Stores the current version of every record in ``out`` (by default a new shared folder) and returns it."""
+    """Merges the deliveries into the current table stored in ``out`` (by default a new shared folder) and returns it."""
+    t = _tables(spark, folder)
+    current = StoredTable(spark, out or new_folder(spark, "current"), records.CURRENT)
+    return records.occurrence_upsert(t.occurrences, t.occurrence_updates, current)
+
+
+def update_impact_by_taxon(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return records.update_impact_by_taxon(t.occurrences, t.occurrence_updates)
+
+
+def merged_sightings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes one master record per sighting to ``out`` (by default a new shared folder) and returns them."""
+    occ = _tables(spark, folder).occurrences
+    return _written(records.merged_sightings(occ, spatial.duplicate_record_clusters(occ)), out or new_folder(spark, "merged"))
+
+
+def public_release_extract(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes the occurrences fit for publication to ``out`` (by default a new shared folder) and returns them."""
     t = _tables(spark, folder)
-    path = out or new_folder(spark, "current")
-    records.occurrence_upsert(t.occurrences, t.occurrence_updates).write.parquet(path)
-    return spark.read.parquet(path)
+    return _written(release.public_release_extract(t.occurrences, t.conservation_status), out or new_folder(spark, "public"))
 
 
 def record_change_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,19 +34,12 @@ def _header_fields(spark: SparkSession, path: str, marker: str, encoding: str) -
     return next(csv.reader([line[0][0]]))
 
 
-def _first_line_fields(spark: SparkSession, path: str, encoding: str) -> list[str]:
-    import csv
-
-    first = spark.read.option("encoding", encoding).text(path).limit(1).collect()
-    return next(csv.reader([first[0][0]])) if first else []
-
-
 def read_trait_sheet(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Read an exported trait sheet (banner line, then headers, then data) into
     ``scientific_name, iucn_status, average_mass_g, primary_habitat, primary_diet, migratory``.
 
     Mass and migratory status become doubles (non-numeric text is null); empty
-    fields are null; repeated names are kept.
+    fields are null; every data line gives a row. A sheet is one file.
     """
     latin = TRAIT_SHEET_HEADERS["scientific_name"]
     fields = _header_fields(spark, path, latin, encoding)
@@ -67,14 +60,10 @@ def read_trait_sheet(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     )
     position = {name: f"c{fields.index(name)}" for name in TRAIT_SHEET_HEADERS.values()}
     key = F.col(position[latin])
-    # Data rows have a name in the name column; the header row holds the header text there.
-    # The banner is the file's first line, above the header; its parsed fields are dropped as a row.
-    banner = _first_line_fields(spark, path, encoding)
-    is_banner = F.lit(True)
-    for i in range(len(fields)):
-        value = banner[i] if i < len(banner) and banner[i] != "" else None
-        is_banner = is_banner & F.col(f"c{i}").eqNullSafe(F.lit(value))
-    data = raw.filter(key.isNotNull() & (key != "") & (key != latin) & ~is_banner)
+    # Everything up to the header row is banner, everything after it data, whatever it holds.
+    lines = raw.withColumn("line", F.monotonically_increasing_id())
+    header_line = lines.filter(key == latin).agg(F.min("line")).first()[0]
+    data = lines.filter(F.col("line") > header_line)
     cols = []
     for name, source in TRAIT_SHEET_HEADERS.items():
         text = F.nullif(F.col(position[source]), F.lit(""))

@@ -14,11 +14,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sightline.session import shared_folder
+from sightline.sources.tables import read_table_or_empty
 
 
 def job_dir(spark: SparkSession, job: str, work_dir: str | None) -> str:
@@ -70,13 +70,3 @@ def run_to_completion(
 def read_parts(spark: SparkSession, parts: str, schema: StructType) -> DataFrame:
     """All partial results written so far (empty when no batch has run)."""
     return read_table_or_empty(spark, parts, schema)
-
-
-def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table at ``path``, or no rows if the path doesn't exist; any other error is raised."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)

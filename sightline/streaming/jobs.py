@@ -20,7 +20,9 @@ from sightline.functions.names import clean_drop
 from sightline.plans import records, reports
 from sightline.schema import OCCURRENCES, OCCURRENCE_UPDATES
 from sightline.session import use_utc
-from sightline.streaming.batches import file_stream, job_dir, read_parts, read_table_or_empty, run_to_completion
+from sightline.sources.stored_table import StoredTable
+from sightline.sources.tables import read_table_or_empty
+from sightline.streaming.batches import file_stream, job_dir, read_parts, run_to_completion
 
 
 def occurrence_update_stream(
@@ -32,11 +34,13 @@ def occurrence_update_stream(
     the newest version per record in a folder named by the batch. A batch
     writes in proportion to its own size, and one that is replayed after a stop
     overwrites its own folder, so no delivery is lost or applied twice.
+    ``records.UpdateState(spark, work_dir).fold(occ)`` merges the batches into a
+    stored base, which then takes the place of ``occ``.
     """
     use_utc(spark)
     wd = job_dir(spark, "occurrence_update_stream", work_dir)
-    parts = run_to_completion(file_stream(spark, deliveries, OCCURRENCE_UPDATES, max_files_per_trigger), wd, records.newest_versions)
-    return records.current_versions(occ, read_parts(spark, parts, OCCURRENCE_UPDATES))
+    run_to_completion(file_stream(spark, deliveries, OCCURRENCE_UPDATES, max_files_per_trigger), wd, records.newest_versions)
+    return records.UpdateState(spark, wd).current(occ)
 
 
 EXPORT_COUNTS = T.StructType(
@@ -50,27 +54,51 @@ def streaming_export_counts(
     """Deliveries per one-hour window of export time (UTC, aligned to the hour), and how
     many of them carry a record_id unknown to the occurrence table.
 
-    Each batch appends its per-window counts; windows are summed over batches,
-    so rows arriving late still land in their window and none is dropped.
+    Each batch stores its per-window counts. A window is finished once a later one
+    has begun; it is then appended to the table that :func:`finished_windows`
+    reads. Rows that come late for a finished window append its new counts, so
+    none is dropped. What a batch appends has its own folder, which a replay after
+    a stop overwrites. Returns all windows, the open one included.
     """
     use_utc(spark)
     wd = job_dir(spark, "streaming_export_counts", work_dir)
     known = occ.select("record_id").distinct().withColumn("known", F.lit(True))
 
     def partial(batch: DataFrame) -> DataFrame:
+        rows = batch.select("record_id", F.date_trunc("hour", "exported_at").alias("window_start"))
+        # Only the ids of the batch are looked up, so the occurrences are never shuffled.
+        delivered = known.join(rows.select("record_id").distinct(), "record_id", "left_semi")
         return (
-            batch.select("record_id", F.date_trunc("hour", "exported_at").alias("window_start"))
-            .join(known, "record_id", "left")
+            rows.join(delivered, "record_id", "left")
             .groupBy("window_start")
             .agg(F.count(F.lit(1)).alias("deliveries"), F.count_if(F.col("known").isNull()).alias("new_records"))
         )
 
-    parts = run_to_completion(file_stream(spark, deliveries, OCCURRENCE_UPDATES, max_files_per_trigger), wd, partial)
-    return (
-        read_parts(spark, parts, EXPORT_COUNTS)
-        .groupBy("window_start")
-        .agg(F.sum("deliveries").cast("bigint").alias("deliveries"), F.sum("new_records").cast("bigint").alias("new_records"))
-    )
+    def totals() -> DataFrame:
+        parts = read_parts(spark, os.path.join(wd, "parts"), EXPORT_COUNTS)
+        return parts.groupBy("window_start").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("deliveries", "new_records")])
+
+    def append_finished(_batch: DataFrame, batch_id: int) -> None:
+        counts = totals()
+        latest = counts.agg(F.max("window_start")).first()[0]
+        told = finished_windows(spark, wd, before_batch=batch_id)
+        news = counts.filter(F.col("window_start") < F.lit(latest)).exceptAll(told)
+        news.coalesce(1).write.mode("overwrite").parquet(os.path.join(wd, "windows", f"batch_id={batch_id}"))
+
+    run_to_completion(file_stream(spark, deliveries, OCCURRENCE_UPDATES, max_files_per_trigger), wd, partial, append_finished)
+    return totals()
+
+
+def finished_windows(spark: SparkSession, work_dir: str, before_batch: int | None = None) -> DataFrame:
+    """The finished windows of :func:`streaming_export_counts` with their newest counts.
+
+    With ``before_batch``, as they stood before that batch.
+    """
+    rows = read_table_or_empty(spark, os.path.join(work_dir, "windows"), T.StructType([*EXPORT_COUNTS.fields, T.StructField("batch_id", T.LongType())]))
+    if before_batch is not None:
+        rows = rows.filter(F.col("batch_id") < before_batch)
+    newest = rows.groupBy("window_start").agg(F.max_by(F.struct("deliveries", "new_records"), "batch_id").alias("counts"))
+    return newest.select("window_start", "counts.*")
 
 
 ALERT_PARTS = T.StructType(
@@ -96,10 +124,11 @@ def streaming_watchlist_alerts(
     """One alert per watchlist name: its earliest delivery by export time (ties: smallest
     record_id). Batches keep only their earliest match per name, and the alert
     table takes the minimum over batches, so repeats and restarts never add a
-    second alert."""
+    second alert. The table is the :class:`StoredTable` ``alerts`` in the work folder."""
     use_utc(spark)
     wd = job_dir(spark, "streaming_watchlist_alerts", work_dir)
     names = watchlist.select("scientific_name")
+    table = StoredTable(spark, os.path.join(wd, "alerts"), ALERTS)
 
     def partial(batch: DataFrame) -> DataFrame:
         return (
@@ -109,14 +138,26 @@ def streaming_watchlist_alerts(
             .agg(F.min(F.struct("exported_at", "record_id", "eventDate")).alias("first"))
         )
 
-    parts = run_to_completion(file_stream(spark, deliveries, OCCURRENCE_UPDATES, max_files_per_trigger), wd, partial)
-    return (
-        read_parts(spark, parts, ALERT_PARTS)
-        .groupBy("scientific_name")
-        .agg(F.min("first").alias("first"))
-        .select("scientific_name", "first.record_id", "first.exported_at", "first.eventDate")
-    )
+    def raise_alerts(_batch: DataFrame, _batch_id: int) -> None:
+        firsts = read_parts(spark, os.path.join(wd, "parts"), ALERT_PARTS).groupBy("scientific_name").agg(F.min("first").alias("first"))
+        alerts = firsts.select("scientific_name", "first.record_id", "first.exported_at", "first.eventDate")
+        raised = table.read()
+        if raised is None or not alerts.exceptAll(raised).isEmpty():
+            table.replace(alerts)
+
+    run_to_completion(file_stream(spark, deliveries, OCCURRENCE_UPDATES, max_files_per_trigger), wd, partial, raise_alerts)
+    alerts = table.read()
+    return spark.createDataFrame([], ALERTS) if alerts is None else alerts
+
 
+ALERTS = T.StructType(
+    [
+        T.StructField("scientific_name", T.StringType()),
+        T.StructField("record_id", T.LongType()),
+        T.StructField("exported_at", T.TimestampType()),
+        T.StructField("eventDate", T.StringType()),
+    ]
+)
 
 CLASS_ROWS = T.StructType([T.StructField("class", T.StringType()), T.StructField("record_id", T.LongType())])
 

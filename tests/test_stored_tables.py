@@ -1,7 +1,20 @@
+"""Tables that jobs store: they are read back, rerun, stopped and corrected. Records here are made up."""
+
+import random
+from datetime import datetime, timedelta
+from functools import reduce
+
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sightline.plans import jobs
+from sightline.functions.names import clean_collapse
+from sightline.plans import effort, jobs, records, release
+from sightline.schema import OCCURRENCES
+from sightline.sources.stored_table import StoredTable
+from sightline.sources.tables import Tables
+from sightline.streaming import jobs as streams
 
 
 def test_quarantine_splits_all_records_into_two_tables(spark, sf001, tmp_path):
@@ -24,7 +37,167 @@ def test_clean_store_keeps_every_record_by_year(spark, sf001, tmp_path):
     assert any(p.name.startswith("event_year=") for p in out.iterdir())
 
 
-def test_upsert_stores_the_current_table(spark, sf001, tmp_path):
+def test_upsert_merges_into_the_stored_table_and_a_rerun_changes_nothing(spark, sf001, tmp_path):
     out = str(tmp_path / "current")
-    current = jobs.occurrence_upsert(spark, sf001, out)
-    assert spark.read.parquet(out).count() == current.select("record_id").distinct().count()
+    first = jobs.occurrence_upsert(spark, sf001, out)
+    ids = first.select("record_id").distinct().count()
+    assert first.count() == ids == spark.read.parquet(f"{sf001}/occurrences.parquet").select("record_id").union(
+        spark.read.parquet(f"{sf001}/occurrence_updates.parquet").select("record_id")).distinct().count()
+    again = jobs.occurrence_upsert(spark, sf001, out)
+    assert StoredTable(spark, out, records.CURRENT).newest().version == 2
+    assert again.exceptAll(first).isEmpty() and first.exceptAll(again).isEmpty()
+
+
+def occurrences(spark, rows):
+    """Made-up records: (record_id, scientificName, eventDate) and any further columns by name."""
+    full = [{"record_id": r[0], "scientificName": r[1], "eventDate": r[2], **(r[3] if len(r) > 3 else {})} for r in rows]
+    return spark.createDataFrame([tuple(r.get(c) for c in OCCURRENCES.fieldNames()) for r in full], OCCURRENCES)
+
+
+def updates(spark, rows):
+    """Made-up deliveries: (hour of export, record)."""
+    frames = [occurrences(spark, [r]).withColumn("exported_at", F.lit(f"2026-07-01 {hour:02d}:00:00").cast("timestamp")) for hour, r in rows]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def state_of(frame):
+    return {r.record_id: (r.scientificName, r.exported_at and r.exported_at.hour) for r in frame.collect()}
+
+
+def test_folding_batches_leaves_the_state_as_it_reads(spark, tmp_path, monkeypatch):
+    occ = occurrences(spark, [(1, "a", None), (2, "b", None), (3, "c", None)])
+    state = records.UpdateState(spark, str(tmp_path))
+    add = lambda name, *rows: updates(spark, rows).write.parquet(f"{tmp_path}/parts/batch_id={name}")
+    assert state_of(state.current(occ)) == {1: ("a", None), 2: ("b", None), 3: ("c", None)}
+    add("late", (5, (1, "a5", None)), (5, (1, "a5", None)), (6, (4, "new", None)))
+    add("early", (3, (1, "a3", None)), (4, (2, "b4", None)))
+    expected = {1: ("a5", 5), 2: ("b4", 4), 3: ("c", None), 4: ("new", 6)}
+    assert state_of(state.current(occ)) == expected
+
+    def stopped(*_args, **_options):
+        raise RuntimeError("made-up stop before readers are switched")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(StoredTable, "merged", stopped)
+        state.base.replace(records.as_base(occ), ["late"])
+    assert state_of(state.current(occ)) == expected
+    assert state_of(state.fold(occ)) == state_of(state.base.read()) == state_of(state.current(occ)) == expected
+    add("older", (1, (1, "a1", None)), (7, (3, "c7", None)))
+    assert state_of(state.current(occ)) == expected | {3: ("c7", 7)}
+    assert state_of(state.fold(occ)) == expected | {3: ("c7", 7)}
+    version = state.base.newest().version
+    assert state_of(state.fold(occ)) == expected | {3: ("c7", 7)} and state.base.newest().version == version
+
+
+def test_refresh_marks_what_became_of_each_record(spark, tmp_path):
+    nan = {"decimalLatitude": float("nan")}
+    table = StoredTable(spark, str(tmp_path), records.REFRESHED)
+    table.replace(occurrences(spark, [(1, "same", None, nan), (2, "old", None), (3, "gone", "2024-01-01")]).withColumn("status", F.lit("same")))
+    export = occurrences(spark, [(1, "same", None, nan), (2, None, None), (4, "new", None)])
+    read = lambda frame: {r.record_id: (r.scientificName, r.status) for r in frame.collect()}
+    assert read(records.refresh_from_export(table, export)) == {1: ("same", "same"), 2: (None, "changed"), 3: ("gone", "withdrawn"), 4: ("new", "new")}
+    assert read(records.refresh_from_export(table, export)) == {1: ("same", "same"), 2: (None, "same"), 3: ("gone", "withdrawn"), 4: ("new", "same")}
+
+
+def test_merged_sightings_take_each_column_on_its_own(spark):
+    occ = occurrences(spark, [
+        (5, None, "x", {"dataResourceName": "B", "family": "", "class": "late"}), (2, None, "x", {"dataResourceName": "C", "decimalLatitude": float("nan")}),
+        (9, "name", "x", {"dataResourceName": "B", "family": "late", "decimalLatitude": 1.0}), (7, "alone", None),
+    ])
+    clusters = spark.createDataFrame([(5, 2), (2, 2), (9, 2)], "record_id long, cluster_id long")
+    got = {r.record_id: r for r in records.merged_sightings(occ.repartition(3), clusters).collect()}
+    one, alone = got[2], got[7]
+    assert (one.record_ids, one.resources, one.scientificName, one.family, one["class"]) == ([2, 5, 9], ["B", "C"], "name", "", "late")
+    assert one.decimalLatitude != one.decimalLatitude
+    assert (alone.record_ids, alone.resources, alone.scientificName) == ([7], [], "alone") and len(got) == 2
+
+
+def test_every_record_stands_in_one_master_record(spark, sf001, tmp_path):
+    merged = jobs.merged_sightings(spark, sf001, str(tmp_path / "merged"))
+    ids = merged.select(F.explode("record_ids").alias("record_id"))
+    occ = spark.read.parquet(f"{sf001}/occurrences.parquet").select("record_id")
+    assert ids.count() == occ.count() > merged.count() and ids.exceptAll(occ).isEmpty()
+    assert merged.filter("record_id != array_min(record_ids)").isEmpty()
+
+
+def test_update_impact_counts_signed_changes(spark):
+    occ = occurrences(spark, [(1, "Aus bus", "2024-01-01"), (2, "Aus bus", "2024-05-01"), (3, "Cus dus", "2023-01-01"), (4, None, "2020-01-01"), (5, "Same it", "2020-01-01"), (6, "Same it", None)])
+    feed = updates(spark, [
+        (1, (2, "Cus dus", "2024-05-01")), (2, (3, "Cus  dus (G 1)", "2022-01-01")), (2, (3, "Cus  dus (G 1)", "2022-01-01")), (3, (4, "Named now", "bad")),
+        (1, (7, "Never kept", None)), (2, (7, "New one", "2025-01-01")), (1, (5, "Same it", "2020-01-01"))])
+    got = {r.clean_name: tuple(r)[1:] for r in records.update_impact_by_taxon(occ, feed).collect()}
+    assert got == {
+        "Aus bus": (2, 0, 1, 1, "2024-05-01", "2024-01-01"), "Cus dus": (1, 1, 0, 2, "2023-01-01", "2024-05-01"),
+        "Named now": (0, 1, 0, 1, None, None), "New one": (0, 1, 0, 1, None, "2025-01-01"),
+    }
+
+
+def test_update_impact_equals_comparing_both_states(spark, sf001):
+    t = Tables(spark, sf001)
+    now = jobs.occurrence_upsert(spark, sf001)
+    names = lambda frame: {r.n: (r["count"]) for r in frame.groupBy(clean_collapse("scientificName").alias("n")).count().collect()}
+    before, after = names(t.occurrences), names(now)
+    rows = records.update_impact_by_taxon(t.occurrences, t.occurrence_updates).collect()
+    assert rows and all((r.before, r.after) == (before.get(r.clean_name, 0), after.get(r.clean_name, 0)) for r in rows)
+    told = {r.clean_name for r in rows}
+    assert all(before.get(n, 0) == after.get(n, 0) for n in (before.keys() | after.keys()) - told - {None})
+
+
+def test_release_withholds_places_of_threatened_taxa(spark):
+    place = {"decimalLatitude": -36.12345, "decimalLongitude": 149.98765, "locality": "nest tree", "verbatimLocality": "x", "occurrenceRemarks": "y"}
+    names = [("Aus bus", None), ("Aus  bus (G 1) minor", None), ("Aus busanus", None), (None, "Aus bus"), (None, None), ("aus bus", None), ("Cus dus", None), ("Eus", "Eus fus")]
+    occ = occurrences(spark, [(k, n, None, {**place, "species": s}) for k, (n, s) in enumerate(names)] + [(99, "Aus bus", None, {"decimalLatitude": float("nan")})])
+    statuses = spark.createDataFrame([("Aus bus", None, "Endangered"), ("Cus dus", "Not listed", None), ("Eus fus", "Vulnerable", None)], "scientific_name string, aus_status string, nsw_status string")
+    got = {r.record_id: r for r in release.public_release_extract(occ, statuses).collect()}
+    hidden = {k for k, r in got.items() if r.sensitive == "alreadyGeneralised"}
+    assert hidden == {0, 1, 3, 7, 99} and len(got) == len(names) + 1
+    for k in hidden - {99}:
+        assert (round(got[k].decimalLatitude, 9), round(got[k].decimalLongitude, 9), got[k].locality, got[k].occurrenceRemarks) == (-36.125, 149.985, None, None)
+    assert got[99].decimalLatitude != got[99].decimalLatitude and got[99].decimalLongitude is None
+    assert got[2].decimalLatitude == -36.12345 and got[2].locality == "nest tree" and got[2].dataGeneralizations is None
+
+
+def test_outings_equal_walking_through_each_observers_times(spark):
+    draw = random.Random(9)
+    start, rows = datetime(2024, 2, 28, 20), []
+    for k in range(1200):
+        at = start + timedelta(minutes=draw.choice([0, 1, 120, 121, 700, 1440, 3000]) * draw.randint(0, 4), seconds=draw.choice([0, 0, 1, 59]))
+        rows.append((k, draw.choice(["a", "b (G 1)", None]), at.isoformat() + draw.choice(["", "Z"]), {"recordedBy": draw.choice(["A", " A", "B"]), "decimalLatitude": draw.choice([1.0, 1.02]), "decimalLongitude": draw.choice([2.0, None])}))
+    odd = [(5000, "a", "2024-03-01", {"recordedBy": "A"}), (5001, "a", "2024-03-01T10:00", {}), (5002, "a", "2024-02-30T10:00", {"recordedBy": "A"})]
+    expected = {}
+    for who in ("A", " A", "B"):
+        last = None
+        for at, (_, name, _, more) in sorted(((datetime.fromisoformat(r[2].rstrip("Z")), r) for r in rows if r[3]["recordedBy"] == who), key=lambda x: x[0]):
+            if last is None or at - last > timedelta(minutes=120):
+                outing = expected[who, at] = {"ended": at, "n": 0, "cells": set(), "taxa": set()}
+            last = outing["ended"] = at
+            outing["n"] += 1
+            outing["cells"] |= {more["decimalLatitude"]} if more["decimalLongitude"] else set()
+            outing["taxa"] |= {name[0]} if name else set()
+    got = {(r.recordedBy, r.started): tuple(r)[2:] for r in effort.survey_outings(occurrences(spark, rows + odd)).collect()}
+    assert got == {k: (o["ended"], o["n"], len(o["cells"]), sorted(o["taxa"])) for k, o in expected.items()} and len(got) > 10
+
+
+def test_finished_windows_are_appended_once_and_corrected(spark, tmp_path):
+    occ, landing, work = occurrences(spark, [(1, "a", None)]), tmp_path / "landing", str(tmp_path / "work")
+    run = lambda: {r.window_start.hour: (r.deliveries, r.new_records) for r in streams.streaming_export_counts(spark, occ, str(landing), work, max_files_per_trigger=1).collect()}
+    told = lambda: {r.window_start.hour: (r.deliveries, r.new_records) for r in streams.finished_windows(spark, work).collect()}
+    deliver = lambda *rows: updates(spark, rows).coalesce(1).write.mode("append").parquet(str(landing))
+    deliver((3, (1, "a", None)), (3, (2, "b", None)), (5, (2, "b", None)))
+    assert run() == {3: (2, 1), 5: (1, 1)} and told() == {3: (2, 1)}
+    deliver((6, (1, "a", None)))
+    deliver((3, (9, "late", None)))
+    assert run() == {3: (3, 2), 5: (1, 1), 6: (1, 0)} and told() == {3: (3, 2), 5: (1, 1)}
+    appended = spark.read.parquet(f"{work}/windows").groupBy("window_start").count().collect()
+    assert {r.window_start.hour: r["count"] for r in appended} == {3: 2, 5: 1}
+    assert run() == {3: (3, 2), 5: (1, 1), 6: (1, 0)} and spark.read.parquet(f"{work}/windows").count() == 3
+
+
+def test_alerts_are_stored_once_a_species(spark, tmp_path):
+    watchlist, landing, work = spark.createDataFrame([("Aus bus",), ("Never",)], "scientific_name string"), tmp_path / "landing", str(tmp_path / "work")
+    table = StoredTable(spark, f"{work}/alerts", streams.ALERTS)
+    for rows, first in [([(5, (1, "Aus bus", None))], (1, 5)), ([(6, (2, "Aus bus", None))], (1, 5)), ([(4, (3, "Aus bus (G 1)", None))], (3, 4))]:
+        updates(spark, rows).coalesce(1).write.mode("append").parquet(str(landing))
+        streams.streaming_watchlist_alerts(spark, str(landing), watchlist, work)
+        assert [(r.scientific_name, r.record_id, r.exported_at.hour) for r in table.read().collect()] == [("Aus bus", *first)]
+    assert table.newest().version == 2

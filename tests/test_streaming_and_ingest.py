@@ -80,9 +80,10 @@ def test_csv_round_trip_three_encodings(spark, tmp_path):
 def test_trait_sheet_with_banner(spark, tmp_path):
     path = tmp_path / "sheet.csv"
     header = ",".join(['"Latin (BirdLife > IOC > Clements>AviList)"', "Family", '"2024 IUCN Red List category"', '"Average Mass"', '"Primary Habitat"', '"Primary Diet"', "Mig"])
-    path.write_text("Made-up banner line for the test\n" + header + "\nAus bus,F,LC,12.5,Forest,Seeds,1\nAus bus,F,,abc,,Fish,\n", encoding="utf-8")
+    path.write_text("Made-up banner line for the test\n" + header + "\nAus bus,F,LC,12.5,Forest,Seeds,1\nAus bus,F,,abc,,Fish,\n,F,LC,,,,\nMade-up banner line for the test,,,,,,\n", encoding="utf-8")
     got = [tuple(r) for r in sheets.read_trait_sheet(spark, str(path)).collect()]
-    assert sorted(got, key=repr) == sorted([("Aus bus", "LC", 12.5, "Forest", "Seeds", 1.0), ("Aus bus", None, None, None, "Fish", None)], key=repr)
+    assert sorted(got, key=repr) == sorted([("Aus bus", "LC", 12.5, "Forest", "Seeds", 1.0), ("Aus bus", None, None, None, "Fish", None),
+        (None, "LC", None, None, None, None), ("Made-up banner line for the test", None, None, None, None, None)], key=repr)
 
 
 def test_kml_polygons(spark, tmp_path):
