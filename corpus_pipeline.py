@@ -3,8 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``; its result is written as Parquet
 and read again as the next stage's documents.
 
-Rows are told apart by ``row_key``, which the first stage writes with them, and
-never by ``doc_id``, which may be null or repeat. Keys ascend with ``doc_id``;
+Rows are told apart by a key of their own, which the first stage writes with
+them, and never by ``doc_id``, which may be null or repeat. Any other columns
+come along, whatever their names. Keys ascend with ``doc_id``;
 rows that share one follow in the order of the input, and those without one come
 last. "Earlier" below means a smaller key.
 """
@@ -20,14 +21,15 @@ from sightline.session import new_folder, stored
 
 #: A passage of more than 50 words has at least this many bytes.
 PASSAGE_BYTES = 100
-ROW_KEY = "row_key"
+ROW_KEY, REST = "__corpus_row", "__corpus_rest"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a key for every row. The keys hold from when the rows are written."""
-    placed = docs.withColumn("place", F.monotonically_increasing_id())
-    ordered = placed.orderBy(F.col("doc_id").cast("long").asc_nulls_last(), "place").drop("place")
-    return ordered.withColumn(ROW_KEY, F.monotonically_increasing_id())
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    placed = docs.select(whole, F.monotonically_increasing_id().alias("place"))
+    ordered = placed.orderBy(F.col("row.doc_id").cast("long").asc_nulls_last(), "place")
+    return ordered.select("row.*", F.monotonically_increasing_id().alias(ROW_KEY))
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
@@ -41,7 +43,10 @@ def by_key(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the standard quality policy, each row judged by its own text; number the rows."""
+    """Drop the documents that fail the standard quality policy, each row judged by its own text; number the rows.
+
+    A null or empty text fails, having too few words.
+    """
     ledger = quality.build_ledger(numbered(docs), rows=True)
     return ledger.filter(~quality.fails(quality.STANDARD)).select("row.*")
 
@@ -50,7 +55,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Of documents that share 80 % of their five-word shingles, keep the earliest.
 
     That is the one with the smallest id. Copies that share an id or have none
-    are duplicates like any others.
+    are duplicates like any others. Texts without words, or null, all stay.
     """
     docs = with_keys(docs)
     groups = ngram_join.near_duplicates(by_key(docs), size=5, percent=80)
@@ -58,7 +63,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that an earlier document already has; drop documents of which no text is left.
+    """Cut long passages that an earlier document already has; drop documents of which no text is left,
+    those with an empty or null text included.
 
     Rows that share an id or have none are documents of their own: they lose
     what earlier rows have, and later rows lose what they have.
@@ -66,12 +72,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     docs = with_keys(docs)
     cut = passages.remove_repeated_passages(by_key(docs), PASSAGE_BYTES).filter("size(spans) > 0")
     text = F.try_validate_utf8(F.col("kept").cast("string"))
-    cut = cut.select(F.col("doc_id").alias(ROW_KEY), F.coalesce(text, F.make_valid_utf8(F.col("kept").cast("string"))).alias("rest"))
-    rest = F.coalesce("rest", "text")
+    cut = cut.select(F.col("doc_id").alias(ROW_KEY), F.coalesce(text, F.make_valid_utf8(F.col("kept").cast("string"))).alias(REST))
+    rest = F.coalesce(REST, "text")
     joined = docs.join(cut, ROW_KEY, "left").withColumn("text", rest)
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return joined.filter(F.trim("text") != "").select(docs.columns)
+    return joined.filter(F.trim("text") != "").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

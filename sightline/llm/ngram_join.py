@@ -152,17 +152,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     reachable by links. Words are split at ASCII white space with A-Z in lower
     case; fewer words than ``size`` count as one shingle; a text without words,
     or a null one, links with nothing. A row without ``doc_id`` has no id to
-    be grouped by and returns a null component.
+    be grouped by and returns a null component. Rows that share an id link by
+    their own texts, and all return the smallest component any of them is in.
     """
     blocks, bits = in_blocks(docs)
     totals = add_up(blocks.groupBy("block").applyInArrow(send_shingles(size, bits), SENT), wide=False)
     sets = stored(with_totals(
         blocks, totals, keep_shared(size, percent), "doc_id long, n_shingles long, print binary, grams array<long>"), "shingles")
     shared = sets.filter("print is not null and doc_id is not null")
-    members = stored(shared.groupBy("print").agg(F.min("doc_id").alias("id")), "classes")
+    members = shared.groupBy("print").agg(F.min("doc_id").alias("smallest"))
+    members = stored(members.withColumn("id", F.monotonically_increasing_id()), "classes")
     classes = stored(
-        shared.join(members, "print").filter("doc_id = id").dropDuplicates(["id"]).select("id", "grams"), "classes")
-    found = members.join(link_classes(classes, percent), "id").select("print", "component")
-    placed = shared.select("doc_id", "print").join(found, "print").groupBy("doc_id").agg(F.min("component").alias("component"))
+        shared.join(members, "print").filter("doc_id = smallest").dropDuplicates(["id"]).select("id", "grams"), "classes")
+    found = members.join(link_classes(classes, percent), "id").select("print", "smallest", "component")
+    named = found.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    grouped = found.join(named, "component").select("print", "component_id")
+    placed = shared.select("doc_id", "print").join(grouped, "print").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     return sets.join(placed, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -53,6 +53,11 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.withColumn("base_failed", quality.fails(quality.BASE)).withColumn("kept", ~quality.fails(quality.STANDARD))
 
 
+def quality_rule_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """What every rule of the standard policy costs: documents that fail it, and those that fail nothing else."""
+    return quality.ablation(quality.build_ledger(read_documents(spark, folder)), quality.STANDARD)
+
+
 def token_file_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents to token files and returns what the files hold of each document."""
     path = new_folder(spark, "tokens")

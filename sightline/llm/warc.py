@@ -5,9 +5,9 @@ page. Its content is that of the latest earlier full response for the same
 address, provided the validators agree. The result is the record the crawler
 would have stored had the server sent the page again.
 
-The as-of search runs in two steps, so that an address with very many captures
-is never one task: within an address and day by a window, and across days
-through one summary row per address and day.
+The as-of search runs in steps, so that an address with very many captures is
+never one task: by a window within an address and minute, then through one
+summary row a minute within the day, and one row a day for the address.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def merged_headers(stored: Column, fresh: Column) -> Column:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Join every revisit to the latest earlier full response for its canonical address.
 
-    ``records`` has ``record_id`` (unique), ``warc_type``, ``target_uri``,
+    ``records`` has ``record_id``, ``warc_type``, ``target_uri``,
     ``captured_at`` (timestamp), ``status``, ``headers`` (array of name and
     value) and ``payload``. Full responses are those of type ``response`` with
     status 200. Returns one row a revisit: ``record_id, url, captured_at,
@@ -56,29 +56,36 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     and these differ; or ``no_original``. Headers and payload are set for
     resolved revisits only. Captures at the same moment count as not earlier;
     of several responses at one moment the largest ``record_id`` is taken.
-    Revisits without address or time have no original.
+    Revisits without address or time have no original. Revisits that share a
+    ``record_id`` each give a row; of responses that share one, any may stand
+    for it. Other columns are ignored.
     """
     url = canonical_url(F.col("target_uri"))
     full = (F.col("warc_type") == "response") & (F.col("status") == 200)
     rows = records.select(
-        "record_id", url.alias("url"), "captured_at", F.to_date("captured_at").alias("day"),
+        "record_id", url.alias("url"), "captured_at", F.to_date("captured_at").alias("day"), F.date_trunc("minute", "captured_at").alias("minute"),
         F.coalesce(full, F.lit(False)).alias("full"), (F.col("warc_type") == "revisit").alias("revisit"),
+        F.when(F.col("warc_type") == "revisit", F.col("headers")).alias("fresh"),
     ).filter("full or revisit")
     placed = rows.filter("url is not null and captured_at is not null")
     response = F.when(F.col("full"), F.struct("captured_at", "record_id"))
 
-    days = placed.groupBy("url", "day").agg(F.max(response).alias("newest"))
-    earlier_days = Window.partitionBy("url").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("url", "day", F.max("newest").over(earlier_days).alias("carried"))
-    same_day = Window.partitionBy("url", "day").orderBy(F.unix_micros("captured_at")).rangeBetween(Window.unboundedPreceding, -1)
+    before = lambda *keys: Window.partitionBy("url", *keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    minutes = placed.groupBy("url", "day", "minute").agg(F.max(response).alias("newest"))
+    days = minutes.groupBy("url", "day").agg(F.max("newest").alias("newest")).select("url", "day", F.max("newest").over(before("day")).alias("earlier_day"))
+    minutes = minutes.select("url", "day", "minute", F.max("newest").over(before("day", "minute")).alias("earlier_minute"))
+    same_minute = Window.partitionBy("url", "minute").orderBy(F.unix_micros("captured_at")).rangeBetween(Window.unboundedPreceding, -1)
     found = (
-        placed.withColumn("same_day", F.max(response).over(same_day)).filter("revisit").join(days, ["url", "day"])
-        .select("record_id", F.coalesce("same_day.record_id", "carried.record_id").alias("original_id"))
+        placed.withColumn("same_minute", F.max(response).over(same_minute)).filter("revisit")
+        .join(minutes.join(days, ["url", "day"]).drop("day"), ["url", "minute"])
+        .withColumn("original_id", F.coalesce("same_minute.record_id", "earlier_minute.record_id", "earlier_day.record_id"))
     )
+    columns = ["record_id", "url", "captured_at", "fresh", "original_id"]
+    nowhere = rows.filter("revisit and (url is null or captured_at is null)").withColumn("original_id", F.lit(None).cast(records.schema["record_id"].dataType))
+    revisits = found.select(*columns).unionByName(nowhere.select(*columns))
 
-    revisits = records.filter("warc_type = 'revisit'").select("record_id", url.alias("url"), "captured_at", F.col("headers").alias("fresh"))
     originals = records.filter(full).select(
-        F.col("record_id").alias("original_id"), F.coalesce("headers", F.expr("array()")).alias("stored"), F.col("payload").alias("stored_payload"))
+        F.col("record_id").alias("original_id"), F.coalesce("headers", F.expr("array()")).alias("stored"), F.col("payload").alias("stored_payload")).dropDuplicates(["original_id"])
     fresh = F.coalesce("fresh", F.expr("array()"))
     weak = lambda tag: F.regexp_replace(tag, "^W/", "")
     tags = weak(field(F.col("stored"), "etag")) == weak(field(fresh, "etag"))
@@ -87,7 +94,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.when(F.col("original_id").isNull(), "no_original")
         .when(F.coalesce(tags, dates, F.lit(True)), "resolved").otherwise("changed")
     )
-    joined = revisits.join(found, "record_id", "left").join(originals, "original_id", "left").withColumn("outcome", outcome)
+    joined = revisits.join(originals, "original_id", "left").withColumn("outcome", outcome)
     resolved = F.col("outcome") == "resolved"
     return joined.select(
         "record_id", "url", "captured_at", "original_id", "outcome",

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 from datetime import datetime
@@ -258,3 +259,53 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert {k: (r.original_id, r.outcome, r.payload) for k, r in found.items()} == {
         3: (1, "resolved", "one"), 4: (2, "resolved", "two"), 5: (2, "changed", None), 6: (None, "no_original", None), 7: (None, "no_original", None)}
     assert {h["name"]: h["value"] for h in found[4].headers} == {"ETag": 'W/"2"', "Content-Length": "5", "X-New": '"2"'}
+
+
+def test_revisits_match_a_search_of_all_captures(spark):
+    """Many captures of few addresses, some at the same moment, in the same minute or under the same id."""
+    draw = random.Random(31)
+    rows = []
+    for k in range(700):
+        at = datetime(2026, 1, draw.choice([1, 2, 5]), draw.choice([0, 9]), draw.choice([0, 1]), draw.randint(0, 3))
+        kind = draw.choice(["response", "revisit", "revisit", "request"])
+        rows.append((k, kind, draw.choice(["http://a.org/", "http://b.org/", None]), draw.choice([at, at, at, None]), draw.choice([200, 404]) if kind == "response" else 304, None, str(k), "x", "y"))
+    rows += [r for r in rows if r[1] == "revisit"][:20]
+    schema = "record_id long, warc_type string, target_uri string, captured_at timestamp, status int, headers array<struct<name:string,value:string>>, payload string, url string, day string"
+    expected = []
+    for r in rows:
+        if r[1] == "revisit":
+            earlier = [(o[3], o[0]) for o in rows if o[1] == "response" and o[4] == 200 and None not in (r[2], r[3], o[3]) and o[2] == r[2] and o[3] < r[3]]
+            expected.append((r[0], max(earlier)[1] if earlier else None))
+    got = warc.resolve_revisits(spark.createDataFrame(rows, schema).repartition(5)).collect()
+    assert sorted(((r.record_id, r.original_id) for r in got), key=repr) == sorted(expected, key=repr)
+    assert all(r.payload == (None if r.original_id is None else str(r.original_id)) for r in got)
+    assert warc.resolve_revisits(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_near_copies_of_any_text_under_a_repeated_id_are_linked(spark):
+    """Id 5 has two texts; 7 is near the second, 9 near the first."""
+    draw = random.Random(21)
+    words = lambda: [str(draw.randint(0, 10**6)) for _ in range(80)]
+    a, b = words(), words()
+    rows = [(5, a), (5, b), (7, b + ["end"]), (9, a + ["end"]), (3, words())]
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in rows], "doc_id long, text string")
+    found = {(r.doc_id, r.component_id) for r in ngram_join.near_duplicates(docs).collect()}
+    assert found == {(5, 5), (7, 5), (9, 5), (3, 3)}
+
+
+def test_measurements_match_brute_force(docs):
+    for r in quality.build_ledger(docs).collect():
+        text = TEXTS[r.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        repeated = {k + j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        expected = (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines), len(lines) - len(set(lines)), len(repeated))
+        assert tuple(r)[1 : 1 + len(expected)] == expected
+
+
+def test_ablation_counts_what_each_rule_costs_alone(docs):
+    ledger = quality.build_ledger(docs)
+    failed = [{rule for k, rule in enumerate(quality.RULES) if r.failures >> k & 1} for r in ledger.collect()]
+    got = {r.rule: (r.failed, r.failed_alone) for r in quality.ablation(ledger, quality.STANDARD).collect()}
+    assert got == {rule: (sum(rule in f for f in failed), sum(f == {rule} for f in failed)) for rule in quality.RULES}
