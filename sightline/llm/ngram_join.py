@@ -161,7 +161,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         blocks, totals, keep_shared(size, percent), "doc_id long, n_shingles long, print binary, grams array<long>"), "shingles")
     shared = sets.filter("print is not null and doc_id is not null")
     members = shared.groupBy("print").agg(F.min("doc_id").alias("smallest"))
-    members = stored(members.withColumn("id", F.monotonically_increasing_id()), "classes")
+    # Ids ascend with the smallest document, so that copies first meet the oldest text of their group.
+    ordered = members.repartitionByRange("smallest").sortWithinPartitions("smallest", "print")
+    members = stored(ordered.withColumn("id", F.monotonically_increasing_id()), "classes")
     classes = stored(
         shared.join(members, "print").filter("doc_id = smallest").dropDuplicates(["id"]).select("id", "grams"), "classes")
     found = members.join(link_classes(classes, percent), "id").select("print", "smallest", "component")
