@@ -1,24 +1,25 @@
-"""Scoring texts with word counts by style, weighed by causal attention over the words before.
+"""Scoring texts with causal self-attention over subwords, mixed with word counts.
 
-A text is its words and an end. The model mixes a few word distributions
-(styles: in a mixed corpus, mostly languages), and attention over the words
-before decides how much each counts for the next one:
+A text is its words and an end; its words are read as subwords. An attention
+layer reads the subwords before and predicts the class of the next one, where
+frequent subwords have a class of their own. It starts from how often a class
+follows the last subword and learns what the subwords further back, and their
+distance, add to that. Two ways lead from the class of a word's first subword to
+the word, and their mixture is its probability:
 
-    P(word | context) = sum over styles of gate(style | context) * P(word | style)
+- the word's share among all words of the training documents that begin so;
+- its spelling, subword after subword to the end of the word, by the layer's
+  classes and each subword's share in its class.
 
-- Every subword has a vector, its log-probability in each style; a word is the
-  mean of its subwords' vectors. The styles are fitted by expectation
-  maximisation on all training documents.
-- The gate is one causal attention layer, trained in numpy. All blocks of text
-  train it on all their training documents at once, and their weights are
-  averaged.
-- P(word | style) comes from counts over all training documents. It backs off
-  to the counts of all styles, and those to a spelling as a chain of subwords,
-  so every text has a probability above zero. The backed-off mass is the share
-  of distinct words among occurrences (Witten and Bell).
+Spellings weigh as much as new words do in the training documents: by the share
+of distinct words among occurrences (Witten and Bell).
+
+Training runs in numpy on all blocks of text at once. In each of a few rounds
+every task trains on its share of the windows, and the weights are averaged;
+over all rounds every window of every training document is used once.
 
 Long texts are read in overlapping windows: a window scores its last positions
-and sees the ones before, so every word is scored once.
+and sees the ones before, so every subword is scored once.
 """
 
 from __future__ import annotations
@@ -30,335 +31,341 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.blocks import SENT, add_up, in_blocks, received, rows_of, send, with_totals
 from sightline.llm.packing import encoder
-from sightline.llm.words import WordNumbers, lower_words, mixed
+from sightline.llm.words import WordNumbers, lower_words
 from sightline.session import stored
 
-STYLES = 8
-STYLE_COLUMNS = [f"style_{k}" for k in range(STYLES)]
-#: Passes over all training documents that fit the styles.
-TURNS = 25
-BAGS = ("document_ends", "words", "counts", "word_ends", "subwords")
-CONTEXT, SCORED, BATCH = 16, 32, 512
+CONTEXT, SCORED, BATCH = 16, 16, 128
+WIDTH = 16
+#: Subwords with an input vector of their own; the others share the last one.
+INPUTS = 1024
+#: Classes of subwords that begin a word, and as many of those that continue one.
+CLASSES, SHARED = 64, 12
+ROUNDS = 3
+RATE = 0.01
 #: Larger blocks than elsewhere, as work on distinct words weighs most here.
 BLOCK_BYTES = 5 << 20
 END = b"\n"
-SPELL_END = 0.01
-#: Weight of a subword's overall frequency against its counts after the subword before.
-CHAIN_PRIOR = 20.0
-#: Pairs of subwords use the slots from here on; word counts those from 0 on.
-PAIR_SLOTS = -(1 << 30)
+PARTS = {"ends": np.int64, "keys": np.uint64, "at": np.int32, "starts": np.int32, "ids": np.int32}
+READ = "block int, docs array<long>, " + ", ".join(f"{name} binary" for name in PARTS)
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
+SCORE_TYPES = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 
 
-def held_out(doc_id: Column) -> Column:
-    """Whether a document is kept out of training: one in seven, by its id."""
-    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 7 == 2
-
-
-def softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
-
-
-class Gate:
-    """One causal attention layer from word vectors to weights of the styles."""
-
-    def __init__(self, weights: np.ndarray | None = None):
-        n = STYLES
-        if weights is None:
-            draw = np.random.default_rng(5)
-            parts = [draw.normal(size=(2, n, n)) * 0.1, np.eye(n)[None], np.eye(n)[None], np.zeros((1, n, n))]
-            weights = np.concatenate(parts)
-        self.weights = weights.reshape(5, n, n).astype(np.float32)
-
-    def forward(self, x: np.ndarray, open_: np.ndarray) -> np.ndarray:
-        """Weights of the styles at the last positions of each window; ``open_`` masks what they may see."""
-        q, k, v, out, bias = self.weights
-        self.x, self.last = x, x[:, -SCORED:]
-        self.q, self.k, self.v = self.last @ q, x @ k, x @ v
-        seen = self.q @ self.k.transpose(0, 2, 1)
-        seen *= np.float32(STYLES**-0.5)
-        np.exp(np.clip(seen, -60, 60, out=seen), out=seen)
-        seen *= open_
-        seen /= np.maximum(seen.sum(axis=-1, keepdims=True), np.float32(1e-30))
-        self.seen = seen
-        self.mixed = self.seen @ self.v
-        return softmax(self.mixed @ out + bias[0])
-
-    def step(self, error: np.ndarray, rate: float) -> None:
-        """Descend along the gradient for ``error``, the excess of the weights over their targets."""
-        q, k, v, out, _ = self.weights
-        flat = lambda a, b: np.einsum("bij,bik->jk", a, b, optimize=True)
-        back = error @ out.T
-        pull = back @ self.v.transpose(0, 2, 1)
-        scores = self.seen * (pull - (pull * self.seen).sum(axis=-1, keepdims=True)) / np.float32(STYLES**0.5)
-        gradient = np.zeros_like(self.weights)
-        gradient[0] = flat(self.last, scores @ self.k)
-        gradient[1] = flat(self.x, scores.transpose(0, 2, 1) @ self.q)
-        gradient[2] = flat(self.x, self.seen.transpose(0, 2, 1) @ back)
-        gradient[3] = flat(self.mixed, error)
-        gradient[4, 0] = error.sum(axis=(0, 1))
-        gradient /= max(1, error.shape[0] * error.shape[1])
-        self.weights -= np.float32(rate) * gradient / max(1.0, float(np.abs(gradient).max()))
+@lru_cache(maxsize=2)
+def begins_word(tokenizer: str) -> np.ndarray:
+    """Which subwords begin with a space, and so begin a word. The end of a text, one past the vocabulary, does too."""
+    encoding = encoder(tokenizer)
+    flags = np.zeros(encoding.n_vocab + 1, bool)
+    flags[:-2] = [encoding.decode_single_token_bytes(k).startswith(b" ") for k in range(encoding.n_vocab - 1)]
+    flags[-1] = True
+    return flags
+
+
+def spelled(words: list[bytes], tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of ``words``, and where each word's begin, with the total last."""
+    encoding, begins = encoder(tokenizer), begins_word(tokenizer)
+    texts = ["." if word == END else word.decode() for word in words]
+    ids = encoding.encode_to_numpy(" " + " ".join(texts), disallowed_special=()).astype(np.int32)
+    starts = np.flatnonzero(begins[ids])
+    if len(starts) != len(words):
+        # White space beyond ASCII can tie words together, so each is encoded by itself.
+        alone = [encoding.encode_ordinary(" " + text) for text in texts]
+        ids, starts = np.concatenate(alone).astype(np.int32), np.cumsum([0, *map(len, alone[:-1])])
+    if END in words:
+        ids[starts[words.index(END)]] = encoding.n_vocab
+    return ids, np.append(starts, len(ids))
 
 
 @dataclass
 class Text:
-    """The words of a block: distinct words, and all documents as positions among them."""
+    """A block's documents as places among its distinct words, and the subwords of those."""
 
     docs: list[int | None]
-    out: np.ndarray
+    ends: np.ndarray
     keys: np.ndarray
-    words: list[bytes]
     at: np.ndarray
-    ends: np.ndarray
-    ids: np.ndarray | None = None
+    starts: np.ndarray
+    ids: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table) -> Text:
-        numbers, docs, parts = WordNumbers(), [], []
-        for doc_id, text in rows_of(table):
-            docs.append(doc_id)
-            parts.append(numbers.of([*lower_words(text), END]))
-        keys, at = np.unique(np.concatenate(parts), return_inverse=True)
-        names = {number: word for word, number in numbers.items()}
-        out = np.array([zlib.crc32(str("" if d is None else d).encode()) % 7 == 2 for d in docs])
-        return cls(docs, out, keys, [names[k] for k in keys.tolist()], at, np.cumsum([*map(len, parts)]))
+    def of(cls, row: dict) -> Text:
+        return cls(row["docs"], **{name: np.frombuffer(row[name], kind) for name, kind in PARTS.items()})
 
-    def subwords(self, tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
-        """Subword ids of all distinct words, and where each word's begin: at the subword that holds its space."""
-        if self.ids is None:
-            self.ids = encoder(tokenizer).encode_to_numpy(" " + b" ".join(self.words).decode(), disallowed_special=())
-        return self.ids, np.flatnonzero(space_ids(tokenizer)[self.ids])
+    def __post_init__(self) -> None:
+        self.out = np.array([zlib.crc32(str("" if d is None else d).encode()) % 7 == 2 for d in self.docs])
+        sizes = np.diff(self.starts)[self.at].astype(np.int64)
+        self.word_ends = np.cumsum(sizes)
+        self.firsts = self.word_ends - sizes
+        self.stream = self.ids[np.repeat(self.starts[self.at] - self.firsts, sizes) + np.arange(self.word_ends[-1])]
+        self.doc_ends = self.word_ends[self.ends - 1]
 
-    def chains(self, tokenizer: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Subwords with the one before each, word after word, and where each word's begin.
+    def training(self, ends: np.ndarray) -> np.ndarray:
+        """Which positions belong to training documents, given where documents end."""
+        return np.repeat(~self.out, np.diff(ends, prepend=0))
 
-        One number past the vocabulary stands for the border between words.
+    def windows(self, chosen: np.ndarray, turn: int = 0, turns: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of positions in ``stream`` (windows by places) and which of them lie in the window's document.
+
+        Of all windows, every ``turns``-th is taken, from number ``turn`` on.
         """
-        ids, starts = self.subwords(tokenizer)
-        border = encoder(tokenizer).n_vocab
-        chain = np.append(np.insert(ids.astype(np.int64), starts, border), border)
-        return chain[:-1], chain[1:], starts + np.arange(len(starts))
-
-    def windows(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of positions in ``at`` (windows by places) and which of them lie in the window's document."""
-        starts = np.concatenate([[0], self.ends[:-1]])
-        counts = np.where(chosen, -(-(self.ends - starts) // SCORED), 0)
+        starts = np.concatenate([[0], self.doc_ends[:-1]])
+        counts = np.where(chosen, -(-(self.doc_ends - starts) // SCORED), 0)
         doc = np.repeat(np.arange(len(counts)), counts)
         first = starts[doc] + SCORED * (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts))
+        doc, first = doc[turn::turns], first[turn::turns]
         for k in range(0, len(doc), BATCH):
             places = first[k : k + BATCH, None] + np.arange(-CONTEXT, SCORED)
-            yield places, (places >= starts[doc[k : k + BATCH], None]) & (places < self.ends[doc[k : k + BATCH], None])
+            yield places, (places >= starts[doc[k : k + BATCH], None]) & (places < self.doc_ends[doc[k : k + BATCH], None])
 
 
-@lru_cache(maxsize=2)
-def space_ids(tokenizer: str) -> np.ndarray:
-    """Which subwords begin with a space, and so begin a word."""
-    encoding = encoder(tokenizer)
-    return np.array([k < encoding.n_vocab - 1 and encoding.decode_single_token_bytes(k).startswith(b" ") for k in range(encoding.n_vocab)])
-
-
-CAUSAL = np.arange(CONTEXT + SCORED) <= np.arange(CONTEXT, CONTEXT + SCORED)[:, None]
-
-
-def gated(gate: Gate, vectors: np.ndarray, text: Text, places: np.ndarray, inside: np.ndarray) -> np.ndarray:
-    """The gate's weights for the scored places of a batch of windows, from the words before each."""
-    before = places - 1
-    known = inside.copy()
-    known[:, 0] = False
-    known[:, 1:] &= inside[:, :-1]
-    x = np.where(known[..., None], vectors[text.at[np.clip(before, 0, len(text.at) - 1)]], np.float32(0))
-    return gate.forward(x, inside[:, None, :] & CAUSAL)
-
-
-def word_tables(text: Text, tokenizer: str, log_styles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of the distinct words, and their log-probability as bags of subwords in each style."""
-    ids, starts = text.subwords(tokenizer)
-    sums = np.add.reduceat(log_styles[ids], starts)
-    sizes = np.diff(np.append(starts, len(ids)))[:, None]
-    mean = sums / sizes
-    return (mean - mean.mean(axis=1, keepdims=True)).astype(np.float32), sums.astype(np.float32)
-
-
-def train(gate: Gate, text: Text, vectors: np.ndarray, bags: np.ndarray, chosen: np.ndarray, rate: float) -> np.ndarray:
-    """Train on all chosen documents once; returns how often each distinct word fell to each style."""
-    counts = np.zeros(len(text.keys) * STYLES, np.int64)
-    for places, inside in text.windows(chosen):
-        weights = gated(gate, vectors, text, places, inside)
-        scored = inside[:, -SCORED:]
-        words = text.at[np.where(scored, places[:, -SCORED:], 0)]
-        target = softmax(np.log(weights + np.float32(1e-9)) + bags[words])
-        styles = words * STYLES + target.argmax(axis=-1)
-        counts += np.bincount(styles[scored], minlength=len(counts))
-        gate.step((weights - target) * scored[..., None], rate)
-    return counts.reshape(-1, STYLES)
-
-
-def bag_words(tokenizer: str) -> Callable[[pa.Table], pa.Table]:
-    """A block in packed form: each document's distinct words with their counts, and each word's subwords."""
-
+def read_block(tokenizer: str) -> Callable[[pa.Table], pa.Table]:
     def work(table: pa.Table) -> pa.Table:
-        text = Text.of(table)
-        ids, starts = text.subwords(tokenizer)
-        doc = np.repeat(np.arange(len(text.ends)), np.diff(text.ends, prepend=0))
-        pairs, counts = np.unique(doc * len(text.keys) + text.at, return_counts=True)
-        ends = np.searchsorted(pairs, np.arange(len(text.ends) + 1) * len(text.keys))
-        columns = dict(zip(BAGS, (ends, pairs % len(text.keys), counts, np.append(starts, len(ids)), ids)))
-        return pa.table({"block": table.column("block")[:1]} | {n: pa.array([c.astype(np.int32).tobytes()], pa.binary()) for n, c in columns.items()})
+        numbers, docs, parts = WordNumbers(), [], []
+        for doc_id, text in rows_of(table):
+            docs.append(doc_id)
+            parts.append(numbers.of([*lower_words(text), END]))
+        keys, at = np.unique(np.concatenate(parts), return_inverse=True)
+        names = {number: word for word, number in numbers.items()}
+        ids, starts = spelled([names[k] for k in keys.tolist()], tokenizer)
+        figures = dict(ends=np.cumsum([*map(len, parts)]), keys=keys, at=at, starts=starts, ids=ids)
+        packed = {name: pa.array([figures[name].astype(kind).tobytes()], pa.binary()) for name, kind in PARTS.items()}
+        return pa.table({"block": table.column("block")[:1], "docs": pa.array([docs], pa.list_(pa.int64()))} | packed)
 
     return work
 
 
-def sort_by_style(log_styles: np.ndarray | None, heat: float, vocabulary: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Subword counts of each style over the blocks of a task, every document shared out by how well the styles fit it.
+def summed(blocks: DataFrame, figures: Callable[[Iterator[Text]], np.ndarray], size: int) -> np.ndarray:
+    """Sum over all tasks of an array of fixed ``size`` that each makes from its blocks."""
 
-    Without styles, documents are dealt at random.
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = figures(Text.of(batch.slice(k, 1).to_pylist()[0]) for batch in batches for k in range(batch.num_rows))
+        places = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array(total[places], pa.float64())], ["place", "value"])
+
+    sums = blocks.mapInArrow(rows, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    total = np.zeros(size)
+    total[sums.place.to_numpy(np.int64)] = sums.value.to_numpy(np.float64)
+    return total
+
+
+class Subwords:
+    """What corpus counts say about subwords: their input number, their class, and their share in it."""
+
+    def __init__(self, counts: np.ndarray, begins: np.ndarray):
+        by_count = np.argsort(-counts, kind="stable")
+        self.input = np.full(len(counts), INPUTS - 1, np.int32)
+        self.input[by_count[: INPUTS - 1]] = np.arange(min(len(counts), INPUTS - 1))
+        self.group = np.zeros(len(counts), np.int32)
+        smooth = counts + 0.01
+        for side, chosen in enumerate((begins, ~begins)):
+            ranked = by_count[chosen[by_count]]
+            alone = CLASSES - SHARED
+            rest = np.cumsum(smooth[ranked[alone:]])
+            shared = np.minimum(rest / max(rest[-1:].sum(), 1e-9) * SHARED, SHARED - 1).astype(np.int32)
+            self.group[ranked] = side * CLASSES + np.concatenate([np.arange(len(ranked[:alone])), alone + shared])
+        self.share = np.log(smooth / np.bincount(self.group, smooth, 2 * CLASSES)[self.group])
+        self.totals = np.bincount(self.group, counts, 2 * CLASSES)
+        self.follows = np.zeros((INPUTS, 2 * CLASSES), np.float32)
+
+    def count_pairs(self, texts: Iterator[Text]) -> np.ndarray:
+        """How often each class follows each input in the training documents."""
+        total = np.zeros(INPUTS * 2 * CLASSES)
+        for text in texts:
+            pairs = self.input[np.roll(text.stream, 1)] * (2 * CLASSES) + self.group[text.stream]
+            total += np.bincount(pairs[text.training(text.doc_ends)], minlength=len(total))
+        return total
+
+    def set_pairs(self, counts: np.ndarray) -> None:
+        counts = counts.reshape(INPUTS, 2 * CLASSES)
+        overall = (counts.sum(axis=0) + 0.1) / (counts.sum() + 0.1 * 2 * CLASSES)
+        self.follows = np.log((counts + 5 * overall) / (counts.sum(axis=1, keepdims=True) + 5)).astype(np.float32)
+
+
+DISTANCE = np.arange(CONTEXT, CONTEXT + SCORED)[:, None] - np.arange(CONTEXT + SCORED)
+SCALE = np.float32(WIDTH**-0.5)
+#: Adds up the classes that begin a word, and the others.
+SIDES = np.repeat(np.eye(2, dtype=np.float32), CLASSES, axis=0)
+SHAPES = {
+    "vectors": (INPUTS, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
+    "distance": (CONTEXT + SCORED,), "output": (WIDTH, 2 * CLASSES),
+}
+WEIGHTS = sum(int(np.prod(shape)) for shape in SHAPES.values())
+
+
+def first_weights() -> np.ndarray:
+    """Random vectors and maps, no preference for any distance, and no influence on the output yet."""
+    draw = np.random.default_rng(5)
+    scale = {"vectors": 0.5, "distance": 0.0, "output": 0.0}
+    return np.concatenate([draw.normal(size=int(np.prod(s))) * scale.get(n, WIDTH**-0.5) for n, s in SHAPES.items()])
+
+
+class Attention:
+    """One causal self-attention layer that predicts the class of the next subword."""
+
+    def __init__(self, weights: np.ndarray, subwords: Subwords):
+        self.flat, self.subwords = weights.astype(np.float32), subwords
+        self.w, place = {}, 0
+        for name, shape in SHAPES.items():
+            size = int(np.prod(shape))
+            self.w[name] = self.flat[place : place + size].reshape(shape)
+            place += size
+        self.mean, self.square, self.steps = np.zeros_like(self.flat), np.zeros_like(self.flat), 0
+
+    def forward(self, stream: np.ndarray, places: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of the classes at the scored places, and their sums.
+
+        The input of a place is the subword before it; a document begins after the end of another.
+        """
+        w = self.w
+        self.inputs = self.subwords.input[np.take(stream, places - 1, mode="wrap")]
+        self.x = w["vectors"][self.inputs]
+        self.last = self.x[:, CONTEXT:]
+        self.q, self.k = self.last @ (w["query"] * SCALE), self.x @ w["key"]
+        #: A column of ones beside the values adds up the attention; places outside the document have neither.
+        self.v = np.concatenate([self.x @ w["value"], np.ones((*inside.shape, 1), np.float32)], axis=-1)
+        self.v *= inside[..., None]
+        seen = self.q @ np.ascontiguousarray(self.k.transpose(0, 2, 1))
+        np.exp(np.minimum(seen, np.float32(60), out=seen), out=seen)
+        seen *= np.where(DISTANCE >= 0, np.exp(w["distance"])[np.maximum(DISTANCE, 0)], np.float32(0))
+        mixed = seen @ self.v
+        self.seen, self.sum = seen, np.maximum(mixed[..., -1:], np.float32(1e-30))
+        self.mixed = mixed[..., :-1] / self.sum
+        classes = self.mixed.reshape(-1, WIDTH) @ w["output"]
+        classes += np.take(self.subwords.follows, self.inputs[:, CONTEXT:].ravel(), axis=0)
+        np.exp(classes, out=classes)
+        return classes, classes @ SIDES
+
+    def train(self, stream: np.ndarray, places: np.ndarray, inside: np.ndarray, rate: float) -> None:
+        """One step of Adam towards the subwords that follow."""
+        w, scored = self.w, inside[:, CONTEXT:].ravel()
+        error, sums = self.forward(stream, places, inside)
+        target = self.subwords.group[np.take(stream, places[:, CONTEXT:].ravel(), mode="clip")]
+        share = scored / np.float32(max(1, scored.sum()))
+        error *= (share / sums.sum(axis=1))[:, None]
+        error[np.arange(len(error)), target] -= share
+        back = (error @ w["output"].T).reshape(self.mixed.shape)
+        level = (back * self.mixed).sum(axis=-1, keepdims=True)
+        back = np.concatenate([back, -level], axis=-1) / self.sum
+        dv = (self.seen.transpose(0, 2, 1) @ back)[..., :-1] * inside[..., None]
+        pull = back @ np.ascontiguousarray(self.v.transpose(0, 2, 1))
+        pull *= self.seen
+        dq, dk, by_distance = pull @ self.k * SCALE, pull.transpose(0, 2, 1) @ self.q, pull.sum(axis=0)
+        rows = lambda a: a.reshape(-1, a.shape[-1])
+        dx = (rows(dk) @ w["key"].T + rows(dv) @ w["value"].T).reshape(self.x.shape)
+        dx[:, CONTEXT:] += dq @ w["query"].T
+        cells = (self.inputs.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel()
+        gradient = np.concatenate([
+            np.bincount(cells, dx.ravel(), INPUTS * WIDTH), (rows(self.last).T @ rows(dq)).ravel(), (rows(self.x).T @ rows(dk)).ravel(),
+            (rows(self.x).T @ rows(dv)).ravel(), np.bincount(np.maximum(DISTANCE, 0).ravel(), by_distance.ravel(), CONTEXT + SCORED),
+            (rows(self.mixed).T @ error).ravel(),
+        ]).astype(np.float32)
+        self.steps += 1
+        self.mean += np.float32(0.1) * (gradient - self.mean)
+        self.square += np.float32(0.01) * (gradient * gradient - self.square)
+        size = np.sqrt(self.square / np.float32(1 - 0.99**self.steps)) + np.float32(1e-6)
+        self.flat -= np.float32(rate / (1 - 0.9**self.steps)) * self.mean / size
+
+
+def train_round(weights: np.ndarray, subwords: Subwords, turn: int) -> Callable[[Iterator[Text]], np.ndarray]:
+    """A task's weights after its windows of this round, times their number, and last that number."""
+
+    def figures(texts: Iterator[Text]) -> np.ndarray:
+        layer, used = Attention(weights, subwords), 0
+        for text in texts:
+            for places, inside in text.windows(~text.out, turn, ROUNDS):
+                layer.train(text.stream, places, inside, RATE / (1 + turn))
+                used += len(places)
+        return np.append(layer.flat.astype(np.float64) * used, used)
+
+    return figures
+
+
+def fit(blocks: DataFrame, tokenizer: str) -> tuple[Subwords, np.ndarray]:
+    """Subword counts and attention weights from all training documents of ``blocks``.
+
+    What reaches the driver are tables of the vocabulary's or the layer's size,
+    whatever the size of the corpus.
     """
+    begins = begins_word(tokenizer)
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((vocabulary, STYLES))
-        for batch in batches:
-            for block, *packed in zip(*(c.to_pylist() for c in batch.columns)):
-                ends, words, counts, starts, ids = (np.frombuffer(p, np.int32) for p in packed)
-                if log_styles is None:
-                    belongs = np.eye(STYLES)[np.random.default_rng([3, block]).integers(STYLES, size=len(ends) - 1)]
-                else:
-                    fit = np.add.reduceat(log_styles[ids], starts[:-1])[words] * counts[:, None].astype(np.float32)
-                    belongs = softmax(np.add.reduceat(fit, ends[:-1]).astype(np.float64) * heat)
-                for style, share in enumerate(belongs.T):
-                    by_word = np.bincount(words, np.repeat(share, np.diff(ends)) * counts, minlength=len(starts) - 1)
-                    total[:, style] += np.bincount(ids, np.repeat(by_word, np.diff(starts)), minlength=vocabulary)
-        places = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), *map(pa.array, total[places].T)], ["place", *STYLE_COLUMNS])
+    def count(texts: Iterator[Text]) -> np.ndarray:
+        total = np.zeros(len(begins))
+        for text in texts:
+            total += np.bincount(text.stream[text.training(text.doc_ends)], minlength=len(total))
+        return total
 
-    return work
+    subwords = Subwords(summed(blocks, count, len(begins)), begins)
+    subwords.set_pairs(summed(blocks, subwords.count_pairs, INPUTS * 2 * CLASSES))
+    weights = first_weights()
+    for turn in range(ROUNDS):
+        *total, used = summed(blocks, train_round(weights, subwords, turn), WEIGHTS + 1)
+        weights = np.array(total) / used if used else weights
+    return subwords, weights
 
 
-def fit_styles(blocks: DataFrame, tokenizer: str) -> np.ndarray:
-    """Log-probabilities of all subwords in each style, from a mixture fitted to all documents of ``blocks``.
+def word_scores(text: Text, layer: Attention) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log-probabilities for every word, given the subwords before: of its first class, and of its spelling from there.
 
-    Each turn passes over all blocks; what reaches the driver is a table of
-    subwords by styles, whatever the size of the corpus.
+    A word's subwords are followed by the begin of another word. That begin
+    belongs to the word before, so that probabilities of words sum to one.
     """
-    vocabulary = encoder(tokenizer).n_vocab
-    bags = stored(blocks.groupBy("block").applyInArrow(bag_words(tokenizer), "block int, " + ", ".join(f"{n} binary" for n in BAGS)), "bags")
-    log_styles = None
-    for turn in range(TURNS):
-        rows = bags.mapInArrow(sort_by_style(log_styles, min(1.0, 0.02 * 1.3**turn), vocabulary), "place int, " + ", ".join(f"{n} double" for n in STYLE_COLUMNS))
-        sums = rows.groupBy("place").agg(*(F.sum(n).alias(n) for n in STYLE_COLUMNS)).toPandas()
-        counts = np.zeros((vocabulary, STYLES))
-        counts[sums.place.to_numpy(np.int64)] = sums[STYLE_COLUMNS].to_numpy(np.float64)
-        share = counts.sum(axis=1, keepdims=True) + 0.5
-        counts += 200 * share / share.sum()
-        log_styles = np.log(counts / counts.sum(axis=0)).astype(np.float32)
-    return log_styles
-
-
-def learn(tokenizer: str, log_styles: np.ndarray, start: np.ndarray, bits: int) -> Callable[[pa.Table], pa.Table]:
-    """A block's part in training: word counts by style to the slots; in slot -1 its gate, in slot -2 its subword counts."""
+    logs, begin = np.zeros(len(text.stream)), np.zeros(len(text.stream) + 1)
+    for places, inside in text.windows(np.ones(len(text.docs), bool)):
+        (classes, sums), scored = layer.forward(text.stream, places, inside), inside[:, CONTEXT:].ravel()
+        at, row = places[:, CONTEXT:].ravel()[scored], np.flatnonzero(scored)
+        subword, sums = text.stream[at], sums[row].astype(np.float64)
+        total = np.log(sums.sum(axis=1))
+        logs[at] = np.log(classes[row, layer.subwords.group[subword]]) - total
+        begin[at] = np.log(sums[:, 0]) - total
+    after = begin[text.word_ends]
+    after[text.ends - 1] = 0
+    first = logs[text.firsts]
+    logs += layer.subwords.share[text.stream]
+    return first - begin[text.firsts], np.add.reduceat(logs, text.firsts) - first + after
+
+
+def score(subwords: Subwords, weights: np.ndarray, n: int, v: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    names = [field.split()[0] for field in SCORES.split(", ")]
 
-    def work(table: pa.Table) -> pa.Table:
-        block, text = table.column("block")[0].as_py(), Text.of(table)
-        vectors, bags = word_tables(text, tokenizer, log_styles)
-        gate = Gate(start)
-        counts = train(gate, text, vectors, bags, ~text.out, rate=0.5)
-        before, after, starts = text.chains(tokenizer)
-        seen = np.repeat(counts.sum(axis=1) > 0, np.diff(np.append(starts, len(after))))
-        spelled, often = np.unique(after[seen], return_counts=True)
-        pairs, which = np.unique(pair_keys(before, after), return_inverse=True)
-        pair_rows = send(block, pairs, np.bincount(which[seen], minlength=len(pairs)), bits)
-        slot = pa.array(pair_rows.column("slot").to_numpy() + PAIR_SLOTS, pa.int32())
-        size = np.array([counts.sum()], np.float64)
-        extra = pa.table({
-            "slot": pa.array([-1, -2], pa.int32()), "block": pa.array([block] * 2, pa.int32()),
-            "keys": pa.array([gate.weights.astype(np.float64).tobytes(), spelled.astype(np.int64).tobytes()], pa.binary()),
-            "counts": pa.array([size.tobytes(), often.astype(np.float64).tobytes()], pa.binary()),
-        })
-        return pa.concat_tables([send_counts(block, text.keys, counts, bits), pair_rows.set_column(0, "slot", slot), extra])
+    def work(table: pa.Table, totals: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return pa.table({name: pa.array([], kind) for name, kind in zip(names, SCORE_TYPES)})
+        text = Text.of(table.to_pylist()[0])
+        known = received(totals).astype(np.float64)
+        first, spelling = word_scores(text, Attention(weights, subwords))
+        begun = subwords.totals[subwords.group[text.ids[text.starts[:-1]]]]
+        with np.errstate(divide="ignore"):
+            counted = np.log(known / np.maximum(begun, 1) * n / max(n + v, 1))[text.at]
+        new = np.log(np.where(begun > 0, v / max(n + v, 1), 1))[text.at]
+        logs = first + np.logaddexp(counted, new + spelling)
+        firsts = np.concatenate([[0], text.ends[:-1]])
+        base = np.log10((known + 1) / (n + v + 1))[text.at]
+        columns = [
+            text.docs, text.out, text.ends - firsts, np.add.reduceat((known > 0)[text.at].astype(np.int64), firsts),
+            np.full(len(firsts), n), np.add.reduceat(base, firsts), np.add.reduceat(logs, firsts) / np.log(10),
+        ]
+        return pa.table({name: pa.array(column, kind) for name, column, kind in zip(names, columns, SCORE_TYPES)})
 
     return work
 
 
-def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return mixed((before.astype(np.uint64) << np.uint64(32)) + after.astype(np.uint64) + np.uint64(1))
-
-
-def send_counts(block: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
-    """Like :func:`send`, with a row of counts a key."""
-    slots = (keys >> np.uint64(64 - bits)).astype(np.int64)
-    parts = send(block, keys, np.zeros(len(keys)), bits)
-    edges = np.flatnonzero(np.diff(slots)) + 1
-    packed = [c.tobytes() for c in np.split(counts.astype(np.uint32), edges)]
-    return parts.set_column(parts.schema.get_field_index("counts"), "counts", pa.array(packed, pa.binary()))
-
+def send_words(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every block's distinct words with their counts in training documents."""
 
-def gathered(sent: DataFrame, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """The average gate and the subwords' counts over all blocks; both have a fixed size."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for slot, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                counts = np.frombuffer(counts, np.float64)
-                if slot == -1:
-                    values = np.append(np.frombuffer(keys, np.float64) * counts[0], counts[0])
-                    places = np.arange(len(values))
-                else:
-                    places, values = np.frombuffer(keys, np.int64), counts
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), slot), pa.int32()), pa.array(places, pa.int64()), pa.array(values)], ["slot", "place", "value"])
-
-    sums = (
-        sent.filter("slot in (-1, -2)").select("slot", "keys", "counts").mapInArrow(rows, "slot int, place long, value double")
-        .groupBy("slot", "place").agg(F.sum("value").alias("value")).toPandas()
-    )
-    gate, spelling = np.zeros(5 * STYLES**2 + 1), np.zeros(vocabulary + 1)
-    for slot, array in ((-1, gate), (-2, spelling)):
-        some = sums[sums.slot == slot]
-        array[some.place.to_numpy()] = some.value.to_numpy()
-    return gate[:-1] / max(gate[-1], 1.0), spelling
-
-
-def score(tokenizer: str, log_styles: np.ndarray, weights: np.ndarray, spelling: np.ndarray,
-          occurrences: np.ndarray, distinct: np.ndarray, total_distinct: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    subword = (spelling + 0.5) / (spelling + 0.5).sum()
-    n, v = int(occurrences.sum()), total_distinct
-
-    def work(table: pa.Table, totals: pa.Table) -> pa.Table:
-        names = [field.split()[0] for field in SCORES.split(", ")]
-        if not table.num_rows:
-            return pa.table({name: pa.array([], t) for name, t in zip(names, [pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 2])})
-        text = Text.of(table)
-        of_words = np.array(totals.column("slot").to_numpy() >= 0)
-        by_style = received(totals.filter(pa.array(of_words))).reshape(-1, STYLES).astype(np.float64)
-        known = by_style.sum(axis=1)
-        vectors, _ = word_tables(text, tokenizer, log_styles)
-        before, after, starts = text.chains(tokenizer)
-        follows = received(totals.filter(pa.array(~of_words)))[np.unique(pair_keys(before, after), return_inverse=True)[1]]
-        chain = (follows + CHAIN_PRIOR * subword[after]) / (spelling[before] + CHAIN_PRIOR)
-        spelled = (1 - SPELL_END) * np.exp(np.add.reduceat(np.log(chain), starts))
-        spelled[[k for k, word in enumerate(text.words) if word == END]] = SPELL_END
-        overall = (known + max(v, 1) * np.maximum(spelled, 1e-300)) / (n + max(v, 1))
-        likely = (by_style + np.maximum(distinct, 1) * overall[:, None]) / (occurrences + np.maximum(distinct, 1))
-
-        gate, logs = Gate(weights), np.zeros(len(text.at))
-        for places, inside in text.windows(np.ones(len(text.docs), bool)):
-            mix, scored = gated(gate, vectors, text, places, inside), inside[:, -SCORED:]
-            at = places[:, -SCORED:][scored]
-            logs[at] = np.log10((mix[scored] * likely[text.at[at]]).sum(axis=1))
-        first = np.concatenate([[0], text.ends[:-1]])
-        base = np.log10((known + 1) / (n + v + 1))[text.at]
-        columns = [
-            pa.array(text.docs, pa.int64()), pa.array(text.out), pa.array(text.ends - first), pa.array(np.add.reduceat((known > 0)[text.at].astype(np.int64), first)),
-            pa.array(np.full(len(first), n)), pa.array(np.add.reduceat(base, first)), pa.array(np.add.reduceat(logs, first)),
-        ]
-        return pa.table(dict(zip(names, columns)))
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                text = Text.of(row)
+                counts = np.bincount(text.at[text.training(text.ends)], minlength=len(text.keys))
+                yield from send(row["block"], text.keys, counts, bits).to_batches()
 
     return work
 
@@ -370,16 +377,12 @@ def score_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     words and one end are its tokens. Returns one row per row of ``docs``:
     ``n_known`` tokens occur in the ``train_tokens`` of the training documents,
     ``base_score`` is the text under smoothed word frequencies, ``score`` under
-    the model. A null text is empty: its end alone is scored.
+    the model. A null text is empty: its end alone is scored. Whether a
+    document is held out depends on its id; a null id counts as an empty one.
     """
-    blocks, bits = in_blocks(docs, BLOCK_BYTES)
-    log_styles = fit_styles(blocks.filter(~held_out(F.col("doc_id"))), tokenizer)
-
-    sent = stored(blocks.groupBy("block").applyInArrow(learn(tokenizer, log_styles, Gate().weights, bits), SENT), "counts")
-    weights, spelling = gathered(sent, len(log_styles))
-    totals = stored(add_up(sent.filter("slot >= 0"), columns=STYLES), "totals")
-    pairs = add_up(sent.filter(F.col("slot") < -2))
-    column = lambda name: [F.sum(F.element_at(name, k + 1)) for k in range(STYLES)]
-    sums = np.array([int(x or 0) for x in totals.agg(*column("occurrences"), *column("distinct"), F.sum(F.element_at("distinct", -1))).first()])
-    work = score(tokenizer, log_styles, weights, spelling, sums[:STYLES], sums[STYLES:-1], int(sums[-1]))
-    return with_totals(blocks, totals.unionByName(pairs).select("block", "slot", "totals"), work, SCORES)
+    texts, bits = in_blocks(docs, BLOCK_BYTES)
+    blocks = stored(texts.groupBy("block").applyInArrow(read_block(tokenizer), READ), "subwords")
+    subwords, weights = fit(blocks, tokenizer)
+    totals = stored(add_up(blocks.mapInArrow(send_words(bits), SENT)), "totals")
+    n, v = totals.agg(F.sum(F.element_at("occurrences", 1)), F.sum(F.element_at("distinct", -1))).first()
+    return with_totals(blocks, totals.select("block", "slot", "totals"), score(subwords, weights, int(n or 0), int(v or 0)), SCORES)

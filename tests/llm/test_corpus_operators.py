@@ -1,10 +1,11 @@
 """Each operator against a brute-force version or the tokenizer's library, on small made-up rows."""
 
+import math
 import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
@@ -182,22 +183,67 @@ def test_near_duplicates_match_brute_force(docs, empty):
 def test_language_model_counts_and_probabilities(docs, empty):
     rows = language_model.score_documents(docs, tokenizer("byte_bpe_50k.json")).collect()
     assert len(rows) == len(TEXTS)
+    tokens = {k: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for k, t in TEXTS.items()}
+    out = {k for k in TEXTS if zlib.crc32(str(k).encode()) % 7 == 2}
+    counts = Counter(token for k in TEXTS if k not in out for token in tokens[k])
+    total = sum(counts.values())
     for r in rows:
-        assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 7 == 2)
-        assert r.n_tokens == len((TEXTS[r.doc_id] or "").encode().split()) + 1 and r.score < 0
+        assert r.held_out == (r.doc_id in out) and r.n_tokens == len(tokens[r.doc_id]) and r.train_tokens == total
+        assert r.n_known == sum(counts[token] > 0 for token in tokens[r.doc_id])
+        base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens[r.doc_id])
+        assert r.base_score == pytest.approx(base) and -math.inf < r.score < 0
     train = [r for r in rows if not r.held_out]
-    assert sum(r.n_tokens for r in train) == train[0].train_tokens
     assert sum(r.score for r in train) > sum(r.base_score for r in train)
     assert language_model.score_documents(empty, tokenizer("byte_bpe_50k.json")).count() == 0
 
 
-def test_a_language_of_one_document_in_thousands_has_a_style(spark):
-    path, draw = tokenizer("byte_bpe_50k.json"), random.Random(6)
-    common, rare = "the house was near a green river and old trees".split(), "ich und die katze sitzen nicht auf dem dach".split()
-    rows = [(k, " ".join(rare * 20 if k == 5 else draw.choices(common, k=12)), k % 4) for k in range(4000)]
-    styles = language_model.fit_styles(spark.createDataFrame(rows, "doc_id long, text string, block int"), path)
-    ids = Tokenizer.from_file(path).encode(" " + " ".join(rare), add_special_tokens=False).ids
-    assert np.exp(styles[list(set(ids))]).sum(axis=0).max() > 0.5
+def test_language_model_knows_the_order_of_words(spark):
+    draw = random.Random(6)
+    kinds = ["the a one this".split(), "old green small quiet".split(), "house river tree bird".split(), "sees finds likes hears".split()]
+    sentence = lambda: " ".join(draw.choice(words) for words in kinds)
+    texts = [" ".join(sentence() for _ in range(10)) for _ in range(1500)]
+    mixed_up = {1500 + k: " ".join(draw.sample(texts[k].split(), 40)) for k in range(1500) if zlib.crc32(str(k).encode()) % 7 == 2}
+    held_out = {k: t for k, t in mixed_up.items() if zlib.crc32(str(k).encode()) % 7 == 2}
+    rows = [*enumerate(texts), *held_out.items()]
+    scores = {r.doc_id: r for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer("byte_bpe_50k.json")).collect()}
+    assert len(held_out) > 10
+    for k in held_out:
+        assert scores[k].score < scores[k - 1500].score - 10 and scores[k - 1500].score > scores[k - 1500].base_score
+
+
+def test_word_probabilities_sum_to_one_over_all_next_subwords():
+    path = tokenizer("byte_bpe_50k.json")
+    begins = language_model.begins_word(path)
+    subwords = language_model.Subwords(np.random.default_rng(1).integers(0, 50, len(begins)).astype(float), begins)
+    shares = np.bincount(subwords.group, np.exp(subwords.share), 2 * language_model.CLASSES)
+    assert shares == pytest.approx(np.ones(2 * language_model.CLASSES))
+
+
+def test_attention_learns_along_its_gradient_and_sees_nothing_ahead():
+    draw = np.random.default_rng(2)
+    begins = np.arange(40) % 2 == 0
+    subwords = language_model.Subwords(np.ones(40), begins)
+    weights = draw.normal(size=language_model.WEIGHTS) * 0.3
+    stream = draw.integers(0, 40, 200).astype(np.int32)
+    places = np.array([[30], [90]]) + np.arange(-language_model.CONTEXT, language_model.SCORED)
+    inside = places >= np.array([[20], [0]])
+    layer = language_model.Attention(weights, subwords)
+
+    def chances(text):
+        classes, sums = layer.forward(text, places, inside)
+        return classes / sums.sum(axis=1, keepdims=True)
+
+    before, changed = chances(stream), stream.copy()
+    changed[95:] = 0
+    after = chances(changed)
+    width = language_model.SCORED
+    assert after[: width + 6] == pytest.approx(before[: width + 6]) and abs(after[width + 6 :] - before[width + 6 :]).max() > 1e-4
+    target = subwords.group[stream[places[:, language_model.CONTEXT :].ravel()]]
+    loss = lambda: -np.log(chances(stream)[np.arange(len(target)), target]).mean()
+    start = loss()
+    for _ in range(60):
+        layer.train(stream, places, inside, 0.01)
+    assert loss() < start - 0.5
 
 
 def test_neighbours_find_nine_in_ten(spark):
