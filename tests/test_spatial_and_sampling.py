@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from sightline.plans import approx, matching, spatial
+from sightline.plans import approx, matching, records, spatial
 from sightline.schema import BOUNDARIES, OCCURRENCES
 
 
@@ -151,5 +151,6 @@ def test_clusters_hold_no_table_of_records_in_the_driver(spark):
         occ = _occ(spark, [row | {"record_id": i, "decimalLatitude": -30 - (i // 3) * 0.01} for i in range(9)])
         clusters = spatial.duplicate_record_clusters(occ)
         assert sorted(map(tuple, clusters.collect())) == [(i, i - i % 3, 3) for i in range(9)]
+        assert sorted(r.record_ids for r in records.merged_sightings(occ, clusters).collect()) == [[0, 1, 2], [3, 4, 5], [6, 7, 8]]
     finally:
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
