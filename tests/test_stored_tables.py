@@ -37,6 +37,13 @@ def test_clean_store_keeps_every_record_by_year(spark, sf001, tmp_path):
     assert any(p.name.startswith("event_year=") for p in out.iterdir())
 
 
+def test_clean_store_deals_records_by_year_before_writing(spark, tmp_path):
+    occ = occurrences(spark, [(k, "a", f"{2000 + k % 3}-01-01") for k in range(60)] + [(99, "a", None)]).repartition(6)
+    assert records.write_clean_store(occ, str(tmp_path / "clean")).count() == 61
+    years = list((tmp_path / "clean").glob("event_year=*"))
+    assert len(years) == 4 and all(len(list(year.glob("*.parquet"))) == 1 for year in years)
+
+
 def test_upsert_merges_into_the_stored_table_and_a_rerun_changes_nothing(spark, sf001, tmp_path):
     out = str(tmp_path / "current")
     first = jobs.occurrence_upsert(spark, sf001, out)
