@@ -9,6 +9,7 @@ from sightline.functions.geo import grid_cell
 from sightline.functions.names import clean_collapse
 from sightline.operators.cells import CELL
 from sightline.plans.spatial import THREAT_CATEGORIES
+from sightline.session import stored
 
 WITHHELD_TEXT = ("locality", "verbatimLocality", "occurrenceRemarks")
 GENERALISED = {"sensitive": "alreadyGeneralised", "dataGeneralizations": "Coordinates generalised to 0.01 degrees"}
@@ -35,8 +36,10 @@ def public_release_extract(occ: DataFrame, statuses: DataFrame) -> DataFrame:
 
     Their coordinates become the middle of a 0.01-degree cell, texts that may
     name the place become null, and the record says so. All else is unchanged.
+    The protected names are stored first: once their real size is known, a short
+    list is sent to the records instead of shuffling all records to the names.
     """
-    listed = protected_names(occ, statuses).select(F.col("scientificName").alias("n"), F.col("species").alias("s"), F.lit(True).alias("protected"))
+    listed = stored(protected_names(occ, statuses), "protected").select(F.col("scientificName").alias("n"), F.col("species").alias("s"), F.lit(True).alias("protected"))
     rows = occ.join(listed, F.col("scientificName").eqNullSafe(F.col("n")) & F.col("species").eqNullSafe(F.col("s")), "left")
 
     def released(name: str) -> Column:

@@ -164,6 +164,13 @@ def test_release_withholds_places_of_threatened_taxa(spark):
     assert got[2].decimalLatitude == -36.12345 and got[2].locality == "nest tree" and got[2].dataGeneralizations is None
 
 
+def test_release_sends_names_to_records_instead_of_shuffling_records(spark, capsys):
+    statuses = spark.createDataFrame([("Aus bus", None, "Endangered")], "scientific_name string, aus_status string, nsw_status string")
+    release.public_release_extract(occurrences(spark, [(1, "Aus bus", None), (2, "b", None)]), statuses).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_outings_equal_walking_through_each_observers_times(spark):
     draw = random.Random(9)
     start, rows = datetime(2024, 2, 28, 20), []
