@@ -77,6 +77,15 @@ def test_csv_round_trip_three_encodings(spark, tmp_path):
         assert back[2]["vernacularName"] == ("Kōkako" if enc == "utf-8" else "K?kako")
 
 
+def test_only_text_beyond_ascii_is_translated(spark):
+    rows = spark.createDataFrame([("plain",), ("",), (None,), ("a–b € é",)], "s string")
+    for convert in (csv_ingest.to_cp1252_bytes, csv_ingest.from_cp1252):
+        assert str(convert(F.col("s"))).startswith("Column<'CASE WHEN ")
+    coded = rows.select(csv_ingest.to_cp1252_bytes(F.col("s")).alias("s"))
+    assert [r.s for r in coded.collect()] == ["plain", "", None, "a\x96b \x80 é"]
+    assert [r.s for r in coded.select(csv_ingest.from_cp1252(F.col("s")).alias("s")).collect()] == ["plain", "", None, "a–b € é"]
+
+
 def test_trait_sheet_with_banner(spark, tmp_path):
     path = tmp_path / "sheet.csv"
     header = ",".join(['"Latin (BirdLife > IOC > Clements>AviList)"', "Family", '"2024 IUCN Red List category"', '"Average Mass"', '"Primary Habitat"', '"Primary Diet"', "Mig"])
