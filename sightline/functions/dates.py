@@ -19,7 +19,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?\z"
-_MINUTES_ONLY = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2}|$)"
 _OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
 
 
@@ -28,7 +27,9 @@ def _col(c: Column | str) -> Column:
 
 
 def _with_seconds(c: Column) -> Column:
-    return F.regexp_replace(c, _MINUTES_ONLY, "$1:00$2")
+    """A text of the ISO shape with ``:00`` after the minutes where it has a time without seconds."""
+    minutes_only = (F.length(c) > 10) & (F.substring(c, 17, 1) != ":")
+    return F.when(minutes_only, F.concat(F.substring(c, 1, 16), F.lit(":00"), F.substring(c, 17, 6))).otherwise(c)
 
 
 def utc_time(c: Column | str = "eventDate") -> Column:

@@ -20,6 +20,28 @@ def test_three_name_cleaners(spark):
     assert _one(spark, names.clean_spaced("s"), raw) == ["Aus cus", "Aus cus", "Aus () cus", "Aus  cus", "Aus cus", None, "Aus"]
 
 
+def test_cleaners_leave_tidy_text_alone(spark):
+    tidy = ["Aus cus", "Aus cus-bus", "A. c.", "", "x) y"]
+    spaces = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+    odd = [f"{chr(k)}Aus{chr(k)}cus{chr(k)}" for k in spaces]
+    for clean in (names.unicode_trim, names.clean_collapse, names.clean_drop, names.clean_spaced):
+        assert str(clean(F.col("s"))).startswith("Column<'CASE WHEN rlike(s, "), "replacements must wait for a look at the text"
+        assert _one(spark, clean("s"), tidy) == tidy
+        inner = [" " if clean is names.clean_collapse else chr(k) for k in spaces]
+        assert _one(spark, clean("s"), odd) == [f"Aus{k}cus" for k in inner]
+
+
+def test_times_without_seconds(spark):
+    use_utc(spark)
+    raw = ["2025-01-01T05:07", "2025-01-01 05:07Z", "2025-01-01T05:07+10:00", "2025-01-01T05:07:09-01:30", "2025-01-01", "2025-01-01T05:0"]
+    text = lambda t: F.date_format(t, "yyyy-MM-dd HH:mm:ss")
+    assert "regexp_replace" not in str(dates.utc_time("s"))
+    assert _one(spark, text(dates.utc_time("s")), raw) == [
+        "2025-01-01 05:07:00", "2025-01-01 05:07:00", "2024-12-31 19:07:00", "2025-01-01 06:37:09", "2025-01-01 00:00:00", None]
+    assert _one(spark, text(dates.local_time("s")), raw) == [
+        "2025-01-01 05:07:00", "2025-01-01 05:07:00", "2025-01-01 05:07:00", "2025-01-01 05:07:09", "2025-01-01 00:00:00", None]
+
+
 def test_event_time_shapes(spark):
     use_utc(spark)
     raw = [
