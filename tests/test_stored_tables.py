@@ -1,6 +1,7 @@
 """Tables that jobs store: they are read back, rerun, stopped and corrected. Records here are made up."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -106,6 +107,22 @@ def test_refresh_marks_what_became_of_each_record(spark, tmp_path):
     assert read(records.refresh_from_export(table, export)) == {1: ("same", "same"), 2: (None, "same"), 3: ("gone", "withdrawn"), 4: ("new", "same")}
 
 
+def test_refresh_joins_only_records_that_differ(spark, tmp_path):
+    rows = [(k, f"name {k}", None) for k in range(2000)]
+    moved = lambda column: (2000, None, None, {column: "moved"})
+    held = occurrences(spark, [*rows, moved("locality"), (2001, "twice", None), (2001, "twice", None), (None, "no id", None), (2002, "gone", None)])
+    export = occurrences(spark, [*rows[:7], (7, "Name 7", None), *rows[8:], moved("habitat"), (2001, "twice", None), (None, "no id", None), (2003, "new", None)])
+    ids = records.differing_ids(held, export)
+    assert {r.record_id for r in ids.collect()} == {None, 7, 2000, 2001, 2002, 2003}
+    marked = {r.record_id for r in records.mark_groups(ids)(export).filter("marked").collect()}
+    assert marked >= {None, 7, 2000, 2001, 2003} and len(marked) < 30
+    table = StoredTable(spark, str(tmp_path), records.REFRESHED)
+    table.replace(held.withColumn("status", F.lit("same")))
+    found = Counter((r.record_id, r.status) for r in records.refresh_from_export(table, export).collect() if r.record_id is None or r.record_id in (7, *range(2000, 2004)) or r.status != "same")
+    assert found == {(7, "changed"): 1, (2000, "changed"): 1, (2001, "same"): 2, (None, "withdrawn"): 1, (None, "new"): 1, (2002, "withdrawn"): 1, (2003, "new"): 1}
+    assert table.read().count() == 2007
+
+
 def test_merged_sightings_take_each_column_on_its_own(spark):
     occ = occurrences(spark, [
         (5, None, "x", {"dataResourceName": "B", "family": "", "class": "late"}), (2, None, "x", {"dataResourceName": "C", "decimalLatitude": float("nan")}),
