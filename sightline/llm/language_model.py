@@ -47,8 +47,8 @@ INPUTS = 1024
 CLASSES, SHARED = 64, 12
 ROUNDS = 3
 RATE = 0.01
-#: Larger blocks than elsewhere, as work on distinct words weighs most here.
-BLOCK_BYTES = 5 << 20
+#: A block's subwords take several times the memory of its text, so blocks are smaller than elsewhere, and slots larger.
+BLOCK_BYTES, SLOT_BYTES = 2 << 20, 8 << 20
 END = b"\n"
 PARTS = {"ends": np.int64, "keys": np.uint64, "at": np.int32, "starts": np.int32, "ids": np.int32}
 READ = "block int, docs array<long>, " + ", ".join(f"{name} binary" for name in PARTS)
@@ -380,7 +380,7 @@ def score_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     the model. A null text is empty: its end alone is scored. Whether a
     document is held out depends on its id; a null id counts as an empty one.
     """
-    texts, bits = in_blocks(docs, BLOCK_BYTES)
+    texts, bits = in_blocks(docs, BLOCK_BYTES, SLOT_BYTES)
     blocks = stored(texts.groupBy("block").applyInArrow(read_block(tokenizer), READ), "subwords")
     subwords, weights = fit(blocks, tokenizer)
     totals = stored(add_up(blocks.mapInArrow(send_words(bits), SENT)), "totals")

@@ -4,11 +4,13 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -211,6 +213,21 @@ def test_language_model_knows_the_order_of_words(spark):
         assert scores[k].score < scores[k - 1500].score - 10 and scores[k - 1500].score > scores[k - 1500].base_score
 
 
+def test_language_model_scores_a_full_block_in_little_memory():
+    draw, path = random.Random(8), tokenizer("byte_bpe_50k.json")
+    words = ["".join(draw.choice("aeioubdgklmnprst") for _ in range(draw.randint(2, 7))) for _ in range(20000)]
+    texts = [" ".join(draw.choices(words, k=2000)) for _ in range(language_model.BLOCK_BYTES // 11000)]
+    table = pa.table({"block": pa.array([0] * len(texts), pa.int32()), "doc_id": range(len(texts)), "text": texts})
+    row = language_model.read_block(path)(table).to_pylist()[0]
+    subwords = language_model.Subwords(np.ones(len(language_model.begins_word(path))), language_model.begins_word(path))
+    tracemalloc.start()
+    try:
+        language_model.word_scores(language_model.Text.of(row), language_model.Attention(language_model.first_weights(), subwords))
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_word_probabilities_sum_to_one_over_all_next_subwords():
     path = tokenizer("byte_bpe_50k.json")
     begins = language_model.begins_word(path)
