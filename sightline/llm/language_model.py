@@ -51,6 +51,8 @@ RATE = 0.01
 BLOCK_BYTES, SLOT_BYTES = 2 << 20, 8 << 20
 END = b"\n"
 PARTS = {"ends": np.int64, "keys": np.uint64, "at": np.int32, "starts": np.int32, "ids": np.int32}
+#: Parts in ascending order, kept as steps from one number to the next.
+ASCENDING = {"ends", "keys", "starts"}
 READ = "block int, docs array<long>, " + ", ".join(f"{name} binary" for name in PARTS)
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -83,20 +85,34 @@ def spelled(words: list[bytes], tokenizer: str) -> tuple[np.ndarray, np.ndarray]
     return ids, np.append(starts, len(ids))
 
 
+def packed(name: str, values: np.ndarray) -> bytes:
+    """A part of a block, compressed byte place by byte place: the high bytes of small numbers are nearly all zero."""
+    values = np.ascontiguousarray(values, PARTS[name])
+    if name in ASCENDING:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(name: str, data: bytes) -> np.ndarray:
+    places = np.frombuffer(pa.input_stream(pa.py_buffer(data), compression="zstd").read(), np.uint8)
+    values = np.ascontiguousarray(places.reshape(np.dtype(PARTS[name]).itemsize, -1).T).view(PARTS[name]).ravel()
+    return np.cumsum(values, dtype=values.dtype) if name in ASCENDING else values
+
+
 @dataclass
 class Text:
     """A block's documents as places among its distinct words, and the subwords of those."""
 
     docs: list[int | None]
     ends: np.ndarray
-    keys: np.ndarray
     at: np.ndarray
     starts: np.ndarray
     ids: np.ndarray
+    keys: np.ndarray | None = None
 
     @classmethod
     def of(cls, row: dict) -> Text:
-        return cls(row["docs"], **{name: np.frombuffer(row[name], kind) for name, kind in PARTS.items()})
+        return cls(row["docs"], **{name: unpacked(name, row[name]) for name in PARTS if name in row})
 
     def __post_init__(self) -> None:
         self.out = np.array([zlib.crc32(str("" if d is None else d).encode()) % 7 == 2 for d in self.docs])
@@ -135,8 +151,8 @@ def read_block(tokenizer: str) -> Callable[[pa.Table], pa.Table]:
         names = {number: word for word, number in numbers.items()}
         ids, starts = spelled([names[k] for k in keys.tolist()], tokenizer)
         figures = dict(ends=np.cumsum([*map(len, parts)]), keys=keys, at=at, starts=starts, ids=ids)
-        packed = {name: pa.array([figures[name].astype(kind).tobytes()], pa.binary()) for name, kind in PARTS.items()}
-        return pa.table({"block": table.column("block")[:1], "docs": pa.array([docs], pa.list_(pa.int64()))} | packed)
+        parts = {name: pa.array([packed(name, figures[name])], pa.binary()) for name in PARTS}
+        return pa.table({"block": table.column("block")[:1], "docs": pa.array([docs], pa.list_(pa.int64()))} | parts)
 
     return work
 
@@ -385,4 +401,4 @@ def score_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     subwords, weights = fit(blocks, tokenizer)
     totals = stored(add_up(blocks.mapInArrow(send_words(bits), SENT)), "totals")
     n, v = totals.agg(F.sum(F.element_at("occurrences", 1)), F.sum(F.element_at("distinct", -1))).first()
-    return with_totals(blocks, totals.select("block", "slot", "totals"), score(subwords, weights, int(n or 0), int(v or 0)), SCORES)
+    return with_totals(blocks.drop("keys"), totals.select("block", "slot", "totals"), score(subwords, weights, int(n or 0), int(v or 0)), SCORES)

@@ -16,6 +16,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from sightline.llm import bpe, language_model, neighbours, ngram_join, packing, passages, quality, token_counts, token_files, warc
+from sightline.llm.words import WordNumbers
 
 SCHEMA = "doc_id long, text string, block int, slot string, ids string"
 
@@ -230,6 +231,19 @@ def test_language_model_knows_the_order_of_words(spark):
         assert scores[k].score < scores[k - 1500].score - 10 and scores[k - 1500].score > scores[k - 1500].base_score
 
 
+def test_language_model_keeps_a_block_in_half_the_space_of_its_text():
+    draw = random.Random(8)
+    words = ["".join(draw.choices("aeinorst", k=draw.randint(2, 9))) for _ in range(5000)]
+    texts = [" ".join(draw.choices(words, k=500)) for _ in range(200)]
+    table = pa.table({"block": pa.array([3] * 200, pa.int32()), "doc_id": pa.array(range(200), pa.int64()), "text": texts})
+    row = language_model.read_block(tokenizer("byte_bpe_50k.json"))(table).to_pylist()[0]
+    assert 2 * sum(len(row[name]) for name in language_model.PARTS) < sum(map(len, texts))
+    text = language_model.Text.of(row)
+    numbers = WordNumbers()
+    assert text.keys[text.at].tolist() == [n for t in texts for n in numbers.of([*t.encode().split(), b"\n"]).tolist()]
+    assert text.ends.tolist() == [501 * (k + 1) for k in range(200)] and text.starts[-1] == len(text.ids)
+
+
 def test_language_model_scores_a_full_block_in_little_memory():
     draw, path = random.Random(8), tokenizer("byte_bpe_50k.json")
     words = ["".join(draw.choice("aeioubdgklmnprst") for _ in range(draw.randint(2, 7))) for _ in range(20000)]
